@@ -377,3 +377,96 @@ def frequent_items_report(spark, tables_dir, n=PREFIX_N, phi=PHI, epsilon=EPSILO
 def write_outputs(df: DataFrame, path: str) -> DataFrame:
     write_table(df, path)
     return df.sparkSession.read.parquet(path)
+
+
+# ---------------------------------------------------------------- streams
+
+def _item_log(tables_dir: str) -> str:
+    """Files of the item log read as a stream: the table itself and any files
+    appended next to it as ``item_batches*.parquet``."""
+    return f"{tables_dir.rstrip('/')}/item_batches*.parquet"
+
+
+def _stream_paths(spark, name, out_dir):
+    from pointstream.streaming.ingest import IngestPaths
+    return IngestPaths(out_dir or scratch_path(spark, name))
+
+
+def item_ingest_stream(spark, tables_dir, out_dir=None, max_files_per_trigger=None):
+    """The numbered items, ingested as a stream from the item log (rejects and
+    the batch registry are written beside them)."""
+    from pointstream.streaming import ingest
+    paths = ingest.run_item_ingest(spark, _item_log(tables_dir),
+                                   _stream_paths(spark, "item_ingest", out_dir).root,
+                                   max_files_per_trigger)
+    return ingest.ingested_items(spark, paths)
+
+
+def _ingested(spark, tables_dir, name, stop_after=None):
+    from pointstream.streaming import ingest
+    root = scratch_path(spark, name)
+    paths = ingest.run_item_ingest(spark, _item_log(tables_dir), f"{root}/ingest",
+                                   stop_after=stop_after)
+    return root, paths
+
+
+def item_counts_stream(spark, tables_dir):
+    from pointstream.streaming import estimators
+    root, paths = _ingested(spark, tables_dir, "item_counts_stream")
+    return estimators.run_item_counts(spark, paths.items, f"{root}/counts")
+
+
+def reservoir_stream(spark, tables_dir, phi=PHI, seed=SEED):
+    from pointstream.streaming import estimators
+    root, paths = _ingested(spark, tables_dir, "reservoir_stream")
+    return estimators.run_reservoir(spark, paths.items, f"{root}/reservoir", fq.sample_size(phi),
+                                    seed)
+
+
+def sticky_table_stream(spark, tables_dir, phi=PHI, epsilon=EPSILON):
+    from pointstream.streaming import estimators
+    root, paths = _ingested(spark, tables_dir, "sticky_table_stream")
+    return estimators.run_sticky_table(spark, paths.items, f"{root}/sticky", phi, epsilon, "lt")
+
+
+def sticky_sample_stream(spark, tables_dir, phi=PHI, epsilon=EPSILON, delta=DELTA, seed=SEED):
+    from pointstream.streaming import estimators
+    root, paths = _ingested(spark, tables_dir, "sticky_sample_stream")
+    return estimators.run_sticky_sample(spark, paths.items, f"{root}/sample", phi, epsilon, delta,
+                                        seed)
+
+
+def frequent_items_job(spark, tables_dir, n=PREFIX_N, phi=PHI, epsilon=EPSILON, seed=SEED,
+                       out_dir=None):
+    """The frequent-items program: stream the log until n items are taken,
+    then label the exact, reservoir and sticky estimates of that prefix.
+    Writes the labelled report and the summary sizes under ``out_dir``."""
+    from pointstream.streaming import ingest
+    root = out_dir or scratch_path(spark, "frequent_items_job")
+    paths = ingest.run_item_ingest(spark, _item_log(tables_dir), f"{root}/ingest",
+                                   stop_after=n)
+    prefix = item_src.stream_prefix(ingest.ingested_items(spark, paths), n)
+    write_table(fplans.frequent_items_report(prefix, phi, epsilon, seed), f"{root}/report")
+    write_table(fplans.estimator_sizes(prefix, phi, epsilon, seed), f"{root}/sizes")
+    return spark.read.parquet(f"{root}/report")
+
+
+def sticky_stream_job(spark, tables_dir, n=PREFIX_N, phi=PHI, epsilon=EPSILON, out_dir=None):
+    """The stand-alone sticky-sampling program: stream the first n items into
+    a pruned count table (drop at or below (phi - eps) * t), report the items
+    above eps * N marked by support, and write the table size beside them."""
+    from pointstream.streaming import estimators, ingest
+    root = out_dir or scratch_path(spark, "sticky_stream_job")
+    paths = ingest.run_item_ingest(spark, _item_log(tables_dir), f"{root}/ingest",
+                                   stop_after=n)
+    table = estimators.run_sticky_table(spark, paths.items, f"{root}/sticky", phi, epsilon, "le",
+                                        max_seq=n)
+    write_table(table, f"{root}/table")
+    table = spark.read.parquet(f"{root}/table")
+    prefix = item_src.stream_prefix(ingest.ingested_items(spark, paths), n)
+    big_n = fq.stream_length(prefix)
+    est = table.where(F.col("cnt") > F.lit(float(epsilon)) * big_n.cast("double"))
+    report = fq.flag_by_support(est, big_n, phi, epsilon).select("item", "cnt", "sign")
+    write_table(report, f"{root}/report")
+    write_table(table.select(F.count(F.lit(1)).alias("table_size")), f"{root}/table_size")
+    return spark.read.parquet(f"{root}/report")
