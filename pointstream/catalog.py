@@ -90,6 +90,14 @@ def vector_points(spark, tables_dir, dims=WIDE_DIMS):
     return vectors.vector_points(vectors.read_vectors(spark, _table(tables_dir, "vectors")), dims)
 
 
+def vector_rejects(spark, tables_dir, dims=WIDE_DIMS):
+    return vectors.vector_rejects(vectors.read_vectors(spark, _table(tables_dir, "vectors")), dims)
+
+
+def coord_file_rejects_strict(spark, tables_dir):
+    return coord_files.coord_file_rejects(_coord_lines(spark, tables_dir), strict=True)
+
+
 def coord_file_load(spark, tables_dir):
     return coord_files.coord_file_load(_coord_lines(spark, tables_dir))
 
@@ -314,6 +322,15 @@ def reservoir_items(spark, tables_dir, phi=PHI, seed=SEED):
     return fq.reservoir_items(reservoir_sample(spark, tables_dir, phi, seed))
 
 
+def reservoir_by_batch(spark, tables_dir, phi=PHI, seed=SEED):
+    """The reservoir as a batch-at-a-time consumer keeps it: replacement odds
+    use the stream length at the end of each micro-batch."""
+    batches = item_src.read_item_batches(spark, _table(tables_dir, "item_batches"))
+    items = item_table(spark, tables_dir)
+    lengths = item_src.stream_length_by_batch(batches)
+    return fq.reservoir_by_batch(items, lengths, fq.sample_size(phi), seed)
+
+
 def sticky_sample(spark, tables_dir, phi=PHI, epsilon=EPSILON, delta=DELTA, seed=SEED):
     return fq.sticky_sample(item_table(spark, tables_dir), phi, epsilon, delta, seed)
 

@@ -168,3 +168,29 @@ def label_estimates(estimates: DataFrame, truth: DataFrame) -> DataFrame:
     return (estimates.select("item").join(t, "item", "left")
             .select("item", F.when(F.col("_true"), F.lit("+")).otherwise(F.lit("-"))
                     .alias("sign")))
+
+
+def reservoir_by_batch(items: DataFrame, batch_lengths: DataFrame, m: int,
+                       seed: int) -> DataFrame:
+    """slot, seq, item: a reservoir kept the way a micro-batch consumer keeps it.
+
+    The first m positions fill slots 0..m-1.  Every later position replaces
+    a slot with probability m / L, where L is the stream length at the end
+    of its micro-batch (not its own position), and the slot is drawn
+    uniformly; later replacements overwrite earlier ones.  Draws come from
+    seeded hashes of the position, so the per-position loop becomes one
+    aggregate per slot: the latest position that drew it.
+
+    ``batch_lengths`` has batch_id and stream_length (after the batch).
+    """
+    draw = seeded_uniform(F.col("seq"), seed)
+    slot_draw = seeded_uniform(F.col("seq"), seed + 1)
+    # One row per micro-batch: the optimizer broadcasts it once its size is known.
+    sized = items.join(batch_lengths.select("batch_id", "stream_length"), "batch_id")
+    chosen = (sized
+              .withColumn("slot", F.when(F.col("seq") <= m, (F.col("seq") - 1).cast("int"))
+                          .when(draw < F.lit(float(m)) / F.col("stream_length").cast("double"),
+                                F.floor(slot_draw * F.lit(m)).cast("int")))
+              .where(F.col("slot").isNotNull()))
+    return (chosen.groupBy("slot").agg(F.max_by(F.struct("seq", "item"), "seq").alias("w"))
+            .select("slot", F.col("w.seq").alias("seq"), F.col("w.item").alias("item")))

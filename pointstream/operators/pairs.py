@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pointstream.functions.geometry import euclidean
-from pointstream.operators.grid import assign_cells, cell_counts, cell_neighborhoods
+from pointstream.operators.grid import assign_cells, cell_neighborhoods
 
 # Bucket side is D times this, so rounding cannot lose a pair at exactly D.
 BUCKET_MARGIN = 1.0 + 1e-6
@@ -107,16 +107,21 @@ def ball_sizes(points: DataFrame, radius: float, coords: Sequence[str] = ("x", "
 
 def _candidate_balls(points: DataFrame, radius: float, max_neighbors: int,
                      coords: Sequence[str], group: Sequence[str]) -> DataFrame:
-    """Ball sizes of the positions in cells with n3 <= M (2-D only)."""
+    """Ball sizes of the positions in cells with n3 <= M (2-D only).
+
+    Cells, probes and the build side all come from one aggregate of the
+    points by position, so the points are read once here.
+    """
     located = assign_cells(points.select(*group, *coords), radius, coords)
-    cells = cell_neighborhoods(cell_counts(points, radius, coords, group), group)
-    sparse = cells.where(F.col("n3") <= max_neighbors).select(*group, "i", "j")
     pos = located.groupBy(*group, *coords, "i", "j").agg(F.count(F.lit(1)).alias("_w"))
+    cells = pos.groupBy(*group, "i", "j").agg(F.sum("_w").cast("long").alias("size"))
+    sparse = (cell_neighborhoods(cells, group)
+              .where(F.col("n3") <= max_neighbors).select(*group, "i", "j"))
     probes = pos.join(sparse, [*group, "i", "j"], "left_semi").drop("_w")
     block = F.array(*[F.struct(F.lit(a).alias("di"), F.lit(b).alias("dj"))
                       for a in range(-3, 4) for b in range(-3, 4)])
     spread = probes.select(*group, *[F.col(c).alias(f"p_{c}") for c in coords],
-                           (F.col("i")).alias("_i"), (F.col("j")).alias("_j"), F.inline(block))
+                           F.col("i").alias("_i"), F.col("j").alias("_j"), F.inline(block))
     spread = spread.select(*group, *[f"p_{c}" for c in coords],
                            (F.col("_i") + F.col("di")).alias("i"),
                            (F.col("_j") + F.col("dj")).alias("j"))

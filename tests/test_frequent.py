@@ -96,3 +96,34 @@ def test_reservoir_rate_is_uniform(spark):
     assert math.isclose(rate, m / n)
     first_half = sum(hits[1: n // 2 + 1])
     assert abs(first_half - sum(hits) / 2) < 0.15 * sum(hits)
+
+
+def test_reservoir_by_batch(spark):
+    n, m = 300, 10
+    # Batches of 25 positions; the stream length after each batch.
+    items = spark.createDataFrame([(i + 1, (i * 7) % 13, i // 25) for i in range(n)],
+                                  "seq long, item long, batch_id long")
+    lengths = spark.createDataFrame([(b, 25 * (b + 1)) for b in range(n // 25)],
+                                    "batch_id long, stream_length long")
+    got = fq.reservoir_by_batch(items, lengths, m, 42).collect()
+    assert sorted(r["slot"] for r in got) == list(range(m))
+    by_seq = {r["seq"]: r["item"] for r in items.collect()}
+    assert all(by_seq[r["seq"]] == r["item"] for r in got)
+    short = fq.reservoir_by_batch(items.where("seq <= 4"), lengths, m, 42).collect()
+    assert sorted(r["seq"] for r in short) == [1, 2, 3, 4]
+
+
+def test_reservoir_by_batch_rate(spark):
+    # With one position per batch the scheme is classic reservoir sampling:
+    # every position is kept with probability m / n.
+    n, m, seeds = 120, 6, 80
+    items = spark.createDataFrame([(i + 1, 0, i) for i in range(n)],
+                                  "seq long, item long, batch_id long")
+    lengths = spark.createDataFrame([(i, i + 1) for i in range(n)],
+                                    "batch_id long, stream_length long")
+    hits = [0] * (n + 1)
+    for seed in range(seeds):
+        for r in fq.reservoir_by_batch(items, lengths, m, 1000 + 7 * seed).collect():
+            hits[r["seq"]] += 1
+    first, last = sum(hits[1: n // 2 + 1]), sum(hits[n // 2 + 1:])
+    assert abs(first - last) < 0.25 * (first + last)
