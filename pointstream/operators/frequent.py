@@ -96,7 +96,11 @@ def sticky_sample(items: DataFrame, phi: float, epsilon: float, delta: float,
             .groupBy("item", "first_seq").agg(F.count(F.lit(1)).alias("cnt")))
 
 
-def sticky_table(items: DataFrame, phi: float, epsilon: float, drop: str = "lt") -> DataFrame:
+STICKY_CHUNK = 1024
+
+
+def sticky_table(items: DataFrame, phi: float, epsilon: float, drop: str = "lt",
+                 chunk: int = STICKY_CHUNK) -> DataFrame:
     """item, cnt: the pruned count table with free admission.
 
     Positions are scanned in seq order; after every multiple t of w, tracked
@@ -109,6 +113,11 @@ def sticky_table(items: DataFrame, phi: float, epsilon: float, drop: str = "lt")
     the count since b reaches the threshold; the thresholds only rise, so
     those prunes are the binding ones.  The item's final count is the count
     since its earliest surviving start.
+
+    The running sums, next buckets and suffix minima this needs are scans
+    per item.  They run in two levels so that a heavy item is never one
+    task: inside chunks of ``chunk`` buckets, then per item over one summary
+    row per chunk.
     """
     if drop not in ("lt", "le"):
         raise ValueError("drop must be 'lt' or 'le'")
@@ -117,24 +126,49 @@ def sticky_table(items: DataFrame, phi: float, epsilon: float, drop: str = "lt")
     n = stream_length(items)
     last_prune = F.floor(n / F.lit(w)).cast("long")
     per = (items.withColumn("bucket", F.floor((F.col("seq") - 1) / F.lit(w)).cast("long") + 1)
-           .groupBy("item", "bucket").agg(F.count(F.lit(1)).alias("c")))
-    fwd = Window.partitionBy("item").orderBy("bucket")
-    run = fwd.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    per = (per.withColumn("cum", F.sum("c").over(run))
-           .withColumn("before", F.col("cum") - F.col("c"))
-           .withColumn("next_bucket", F.lead("bucket").over(fwd))
-           .withColumn("_B", last_prune))
+           .groupBy("item", "bucket").agg(F.count(F.lit(1)).alias("c"))
+           .withColumn("chunk", F.floor(F.col("bucket") / F.lit(chunk)).cast("long")))
+
+    # Level 1: inside a chunk.
+    in_chunk = Window.partitionBy("item", "chunk").orderBy("bucket")
+    rows = (per.withColumn("lcum", F.sum("c").over(
+                in_chunk.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+            .withColumn("lnext", F.lead("bucket").over(in_chunk)))
+
+    # Level 2: one row per (item, chunk), scanned per item.
+    chunks = per.groupBy("item", "chunk").agg(F.sum("c").alias("ctotal"),
+                                              F.min("bucket").alias("cfirst"))
+    by_item = Window.partitionBy("item").orderBy("chunk")
+    chunks = (chunks
+              .withColumn("cbefore", F.coalesce(F.sum("ctotal").over(
+                  by_item.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
+              .withColumn("cnext", F.lead("cfirst").over(by_item))
+              .withColumn("total", F.sum("ctotal").over(
+                  by_item.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))))
+    rows = (rows.join(chunks.select("item", "chunk", "cbefore", "cnext", "total"),
+                      ["item", "chunk"])
+            .withColumn("_B", last_prune)
+            .withColumn("cum", F.col("cbefore") + F.col("lcum"))
+            .withColumn("before", F.col("cum") - F.col("c"))
+            .withColumn("next_bucket", F.coalesce("lnext", "cnext")))
     e = F.least(F.coalesce(F.col("next_bucket") - 1, F.col("_B")), F.col("_B"))
     thr = F.lit(float(pe)) * (e * F.lit(w)).cast("double")
     need = F.ceil(thr) if drop == "lt" else F.floor(thr) + 1
-    per = per.withColumn("_slack_term",
-                         F.when(F.col("bucket") <= F.col("_B"), F.col("cum") - need))
-    back = (Window.partitionBy("item").orderBy(F.col("bucket").desc())
-            .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    per = (per.withColumn("slack", F.min("_slack_term").over(back))
-           .withColumn("after", F.sum("c").over(back)))
+    rows = rows.withColumn("_term", F.when(F.col("bucket") <= F.col("_B"), F.col("cum") - need))
+
+    # Suffix minimum of the terms: inside the chunk, then over later chunks.
+    later_in_chunk = (Window.partitionBy("item", "chunk").orderBy(F.col("bucket").desc())
+                      .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    rows = rows.withColumn("lsuf", F.min("_term").over(later_in_chunk))
+    cmins = rows.groupBy("item", "chunk").agg(F.min("_term").alias("cmin"))
+    later_chunks = (Window.partitionBy("item").orderBy(F.col("chunk").desc())
+                    .rowsBetween(Window.unboundedPreceding, -1))
+    cmins = cmins.withColumn("csuf", F.min("cmin").over(later_chunks)).drop("cmin")
+    rows = (rows.join(cmins, ["item", "chunk"])
+            .withColumn("slack", F.least("lsuf", "csuf")))
     valid = F.col("slack").isNull() | (F.col("slack") >= F.col("before"))
-    return (per.groupBy("item").agg(F.max(F.when(valid, F.col("after"))).alias("cnt"))
+    return (rows.groupBy("item")
+            .agg(F.max(F.when(valid, F.col("total") - F.col("before"))).alias("cnt"))
             .where(F.col("cnt").isNotNull())
             .select("item", F.col("cnt").cast("long").alias("cnt")))
 

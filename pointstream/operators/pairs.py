@@ -1,11 +1,11 @@
 """Exact distance outliers: the radius self-join and ball sizes.
 
 A distance predicate alone plans as a nested loop.  Here points are put in
-square buckets slightly wider than D on their first two coordinates, so two
-points within D are in the same or adjacent buckets, and the join is an
-equi-join on bucket keys.  Each point is sent to its own bucket and four of
-its eight neighbours (a half plane), so every unordered bucket pair is
-joined once.  The distance itself uses every coordinate.
+cubic buckets slightly wider than D on their leading coordinates (up to
+four), so two points within D are in the same or adjacent buckets, and the
+join is an equi-join on bucket keys.  Each point is sent to its own bucket
+and half of its neighbours (a half space: 4 of 8 in the plane), so every
+unordered bucket pair is joined once.  The distance uses every coordinate.
 
 Ball sizes are counted over distinct positions with a weight (the number of
 points there), so copies at one spot cost one row.  For 2-D outliers only
@@ -27,19 +27,36 @@ from pointstream.operators.grid import assign_cells, cell_neighborhoods
 # Bucket side is D times this, so rounding cannot lose a pair at exactly D.
 BUCKET_MARGIN = 1.0 + 1e-6
 
-# The bucket itself and four neighbours: every other neighbour offset is the
-# negation of one of these, so each unordered pair of buckets meets once.
-HALF_PLANE = ((0, 0), (1, -1), (1, 0), (1, 1), (0, 1))
+# Points are bucketed on at most this many of their leading coordinates.
+MAX_BUCKET_DIMS = 4
 
 
-def _offsets(offsets):
-    return F.array(*[F.struct(F.lit(a).alias("dx"), F.lit(b).alias("dy")) for a, b in offsets])
+def half_space(dims: int) -> list[tuple[int, ...]]:
+    """The zero offset and every offset in {-1, 0, 1}^dims whose first
+    non-zero entry is positive: every other neighbour offset is the negation
+    of one of these, so each unordered pair of buckets meets once."""
+    out = [(0,) * dims]
+    for code in range(3 ** dims):
+        off = tuple((code // 3 ** k) % 3 - 1 for k in range(dims))
+        nonzero = [v for v in off if v != 0]
+        if nonzero and nonzero[0] > 0:
+            out.append(off)
+    return out
 
 
-def _bucketed(df: DataFrame, coords: Sequence[str], radius: float) -> DataFrame:
+HALF_PLANE = tuple(half_space(2))
+
+
+def _offsets(dims: int):
+    return F.array(*[F.struct(*[F.lit(v).alias(f"_d{k}") for k, v in enumerate(off)])
+                     for off in half_space(dims)])
+
+
+def _bucketed(df: DataFrame, coords: Sequence[str], radius: float, dims: int) -> DataFrame:
     side = F.lit(float(radius) * BUCKET_MARGIN)
-    return (df.withColumn("_bx", F.floor(F.col(coords[0]) / side).cast("long"))
-            .withColumn("_by", F.floor(F.col(coords[1]) / side).cast("long")))
+    for k in range(dims):
+        df = df.withColumn(f"_b{k}", F.floor(F.col(coords[k]) / side).cast("long"))
+    return df
 
 
 def _half_plane_join(df: DataFrame, key_cols: Sequence[str], payload: Sequence[str],
@@ -50,23 +67,29 @@ def _half_plane_join(df: DataFrame, key_cols: Sequence[str], payload: Sequence[s
     columns, and dist.  Rows in one bucket pair when a's key < b's key.
     """
     cols = list(dict.fromkeys([*key_cols, *payload, *coords]))
-    b = _bucketed(df.select(*group, *cols), coords, radius)
-    probe = (b.select(*group, *[F.col(c).alias(f"a_{c}") for c in cols], "_bx", "_by",
-                      F.inline(_offsets(HALF_PLANE)))
+    dims = min(len(coords), MAX_BUCKET_DIMS)
+    b = _bucketed(df.select(*group, *cols), coords, radius, dims)
+    bks = [f"_b{k}" for k in range(dims)]
+    targets = [f"_t{k}" for k in range(dims)]
+    same = None
+    for k in range(dims):
+        z = F.col(f"_d{k}") == 0
+        same = z if same is None else same & z
+    probe = (b.select(*group, *[F.col(c).alias(f"a_{c}") for c in cols], *bks,
+                      F.inline(_offsets(dims)))
              .select(*group, *[f"a_{c}" for c in cols],
-                     (F.col("_bx") + F.col("dx")).alias("_tx"),
-                     (F.col("_by") + F.col("dy")).alias("_ty"),
-                     ((F.col("dx") == 0) & (F.col("dy") == 0)).alias("_same")))
+                     *[(F.col(f"_b{k}") + F.col(f"_d{k}")).alias(f"_t{k}") for k in range(dims)],
+                     same.alias("_same")))
     build = b.select(*group, *[F.col(c).alias(f"b_{c}") for c in cols],
-                     F.col("_bx").alias("_tx"), F.col("_by").alias("_ty"))
-    joined = probe.join(build, [*group, "_tx", "_ty"])
+                     *[F.col(f"_b{k}").alias(f"_t{k}") for k in range(dims)])
+    joined = probe.join(build, [*group, *targets])
     a_key = F.struct(*[F.col(f"a_{c}") for c in key_cols])
     b_key = F.struct(*[F.col(f"b_{c}") for c in key_cols])
     dist = euclidean([F.col(f"a_{c}") for c in coords], [F.col(f"b_{c}") for c in coords])
     return (joined.where(~F.col("_same") | (a_key < b_key))
             .withColumn("dist", dist)
             .where(F.col("dist") <= F.lit(float(radius)))
-            .drop("_tx", "_ty", "_same"))
+            .drop(*targets, "_same"))
 
 
 def radius_pairs(points: DataFrame, radius: float, coords: Sequence[str] = ("x", "y"),

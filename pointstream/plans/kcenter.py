@@ -15,6 +15,7 @@ from pointstream.operators.kcenter import (
     kcenter_radius,
 )
 from pointstream.sources.coord_files import coord_file_load, coord_file_rejects
+from pointstream.session import materialize
 from pointstream.sources.sinks import write_table
 
 
@@ -45,7 +46,7 @@ def kcenter_outlier_report(points: DataFrame, max_neighbors: int, k: int, parts:
 def kcenter_radius_per_file(lines: DataFrame, k: int) -> DataFrame:
     """file_name, n_points, n_centers, radius: farthest-first per accepted
     file, from its lowest line_no."""
-    points = coord_file_load(lines)
+    points = materialize(coord_file_load(lines).select("file_name", "line_no", "x", "y"))
     t = farthest_first(points, k, order=["line_no"], group=["file_name"])
     n_centers = t.centers.groupBy("file_name").agg(F.count(F.lit(1)).cast("int").alias("n_centers"))
     n_points = points.groupBy("file_name").agg(F.count(F.lit(1)).alias("n_points"))

@@ -32,3 +32,10 @@ def scratch_path(spark: SparkSession, name: str) -> str:
 
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+
+
+def materialize(df):
+    """Write ``df`` once to the checkpoint folder and cut its lineage, for a
+    result that several branches of a job read."""
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)

@@ -56,8 +56,10 @@ def test_sticky_table_against_sequential_scan(spark, drop):
         if trial % 3 == 0:   # a heavy item first seen late
             stream = stream[: n // 2] + [99] * (n - n // 2)
         df = spark.createDataFrame([(i + 1, v) for i, v in enumerate(stream)], "seq long, item long")
-        assert as_dict(fq.sticky_table(df, 0.07, 0.02, drop)) == \
-            brute_sticky_table(stream, 0.07, 0.02, drop)
+        want = brute_sticky_table(stream, 0.07, 0.02, drop)
+        assert as_dict(fq.sticky_table(df, 0.07, 0.02, drop)) == want
+        # Tiny chunks put chunk borders everywhere.
+        assert as_dict(fq.sticky_table(df, 0.07, 0.02, drop, chunk=2)) == want
 
 
 def test_reservoir_and_sticky_sample(spark):
