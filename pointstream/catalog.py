@@ -391,10 +391,6 @@ def frequent_items_report(spark, tables_dir, n=PREFIX_N, phi=PHI, epsilon=EPSILO
     return fplans.frequent_items_report(items, phi, epsilon, seed)
 
 
-def write_outputs(df: DataFrame, path: str) -> DataFrame:
-    write_table(df, path)
-    return df.sparkSession.read.parquet(path)
-
 
 # ---------------------------------------------------------------- streams
 

@@ -96,14 +96,23 @@ SELECT file_name, count(*)::BIGINT AS n_lines,
          AS first_bad_text
 FROM parsed GROUP BY file_name HAVING bool_or(NOT ok)"""
 
-# Note: string_split of the stripped text mirrors splitting the trimmed line;
-# a field is then stripped and parsed on its own.
+COORD_FILE_REJECTS_STRICT_SQL = COORD_FILE_REJECTS_SQL.replace(
+    coord_lines_cte(False), coord_lines_cte(True))
 
 VECTOR_POINTS_SQL = """
 SELECT vec_id AS id, coords FROM vectors
 WHERE coords IS NOT NULL AND len(coords) = 8
   AND list_bool_and(list_transform(coords, lambda v: v IS NOT NULL AND isfinite(v)))"""
 
+VECTOR_REJECTS_SQL = """
+SELECT vec_id, coords,
+       CASE WHEN coords IS NULL THEN 'missing'
+            WHEN len(coords) <> 8 THEN 'wrong_length'
+            ELSE 'not_finite' END AS reason
+FROM vectors
+WHERE coords IS NULL OR len(coords) <> 8
+   OR NOT list_bool_and(list_transform(coords, lambda v: v IS NOT NULL AND isfinite(v)))"""
+
 ITEMS_CTE = f"""
 first_arrival AS (
   SELECT batch_id, min(arrived_at) AS first_arrived_at FROM item_batches GROUP BY batch_id),

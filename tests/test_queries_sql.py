@@ -4,6 +4,7 @@ import datetime
 import math
 
 import duckdb
+import pandas as pd
 import pytest
 
 from pointstream import catalog
@@ -15,6 +16,9 @@ CASES = {
     "pickup_points": (catalog.pickup_points, src_sql.PICKUP_POINTS_SQL),
     "pickup_rejects": (catalog.pickup_rejects, src_sql.PICKUP_REJECTS_SQL),
     "vector_points": (catalog.vector_points, src_sql.VECTOR_POINTS_SQL),
+    "vector_rejects": (catalog.vector_rejects, src_sql.VECTOR_REJECTS_SQL),
+    "coord_file_rejects_strict": (catalog.coord_file_rejects_strict,
+                                  src_sql.COORD_FILE_REJECTS_STRICT_SQL),
     "coord_file_load": (catalog.coord_file_load, src_sql.COORD_FILE_LOAD_SQL),
     "coord_file_load_strict": (catalog.coord_file_load_strict, src_sql.COORD_FILE_LOAD_STRICT_SQL),
     "coord_file_rejects": (catalog.coord_file_rejects, src_sql.COORD_FILE_REJECTS_SQL),
@@ -56,15 +60,24 @@ CASES = {
 }
 
 
+def _plain(v):
+    if v is None or v is pd.NA or v is pd.NaT:
+        return None
+    if isinstance(v, float) and math.isnan(v):
+        return None
+    return v
+
+
 def _norm(df):
     out = []
     for rec in df.itertuples(index=False):
         row = []
         for v in rec:
             if hasattr(v, "tolist"):
-                v = tuple(v.tolist())
+                v = tuple(_plain(x) for x in v.tolist())
             elif isinstance(v, list):
-                v = tuple(v)
+                v = tuple(_plain(x) for x in v)
+            v = _plain(v) if not isinstance(v, tuple) else v
             if hasattr(v, "to_pydatetime"):
                 v = v.to_pydatetime()
             if isinstance(v, datetime.datetime):
