@@ -74,3 +74,28 @@ def test_item_ingest_rules(spark):
     ing = items.ingest_items(log)
     assert items.stream_prefix(ing, 3).count() == 3
     assert items.stream_prefix(ing, 1, whole_batches=True).count() == 2
+
+
+def test_text_files_keep_file_order(spark, scratch):
+    import os
+    os.makedirs(f"{scratch}/txt")
+    want = {}
+    for f in range(3):
+        lines = [f"{f}.{k},{k}.5" for k in range(300 + 50 * f)]
+        with open(f"{scratch}/txt/pts-{f}.csv", "w") as fh:
+            fh.write("\n".join(lines) + "\n")
+        want[f"pts-{f}.csv"] = lines
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "512")   # many splits per file
+    try:
+        rows = coord_files.read_text_files(spark, f"{scratch}/txt").collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+    got = {}
+    for r in rows:
+        got.setdefault(r["file_name"].rsplit("/", 1)[1], {})[r["line_no"]] = r["line"]
+    for name, lines in want.items():
+        assert [got[name][k + 1] for k in range(len(lines))] == lines
+        assert len(got[name]) == len(lines)
+    loaded = coord_files.coord_file_load(coord_files.read_text_files(spark, f"{scratch}/txt"))
+    assert loaded.count() == sum(len(v) for v in want.values())
