@@ -228,3 +228,9 @@ def reservoir_by_batch(items: DataFrame, batch_lengths: DataFrame, m: int,
               .where(F.col("slot").isNotNull()))
     return (chosen.groupBy("slot").agg(F.max_by(F.struct("seq", "item"), "seq").alias("w"))
             .select("slot", F.col("w.seq").alias("seq"), F.col("w.item").alias("item")))
+
+
+def sorted_items(result: DataFrame) -> DataFrame:
+    """Reported items in ascending numeric order (a global sort, range
+    partitioned)."""
+    return result.orderBy("item")

@@ -112,3 +112,9 @@ def smallest_cells(points: DataFrame, radius: float, k: int,
     # At most k rows remain, so one window over them is bounded.
     w = Window.orderBy("size", "i", "j")
     return top.select(F.row_number().over(w).alias("rank"), "i", "j", "size", "n3", "n7")
+
+
+def point_count(points: DataFrame, group: Sequence[str] = ()) -> DataFrame:
+    """group..., n_points."""
+    agg = points.groupBy(*group) if group else points
+    return agg.agg(F.count(F.lit(1)).alias("n_points"))

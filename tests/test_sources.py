@@ -99,3 +99,17 @@ def test_text_files_keep_file_order(spark, scratch):
         assert len(got[name]) == len(lines)
     loaded = coord_files.coord_file_load(coord_files.read_text_files(spark, f"{scratch}/txt"))
     assert loaded.count() == sum(len(v) for v in want.values())
+
+
+def test_points_from_table_and_distance(spark):
+    from pointstream.functions.geometry import point_distance
+    from pointstream.operators.grid import point_count
+    df = spark.createDataFrame([(1, "0", 0, 0.0), (2, "3", 4, 0.0), (2, "3", 4, 0.0)],
+                               "k int, a string, b int, c double")
+    pts = vectors.points_from_table(df, "k", ["a", "b", "c"])
+    assert pts.columns == ["id", "c0", "c1", "c2"]
+    assert point_count(pts).first()["n_points"] == 3
+    from pyspark.sql import functions as F
+    at_origin = pts.select("*", *[F.lit(0.0).alias(f"o{c}") for c in ("c0", "c1", "c2")])
+    d = point_distance(at_origin, ["c0", "c1", "c2"], ["oc0", "oc1", "oc2"])
+    assert sorted(r["dist"] for r in d.collect()) == [0.0, 5.0, 5.0]
