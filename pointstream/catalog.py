@@ -78,59 +78,100 @@ def _wide_points(spark, tables_dir, dims=WIDE_DIMS):
 
 # ---------------------------------------------------------------- sources
 
-def pickup_points(spark, tables_dir):
-    return pickup_point_table(spark, tables_dir)
+def _published(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` to ``path`` and return the written table."""
+    write_table(df, path)
+    return df.sparkSession.read.parquet(path)
 
 
-def pickup_rejects(spark, tables_dir):
-    return pickups.pickup_rejects(pickups.read_pickups(spark, _table(tables_dir, "pickups")))
+def pickup_points(spark, tables_dir, out_dir=None):
+    """Clean pickup points; the quarantine and the point table are written."""
+    out_dir = out_dir or scratch_path(spark, "pickup_points")
+    raw = pickups.read_pickups(spark, _table(tables_dir, "pickups"))
+    write_table(pickups.pickup_rejects(raw), f"{out_dir}/rejects")
+    return _published(pickups.pickup_points(raw), f"{out_dir}/points")
 
 
-def vector_points(spark, tables_dir, dims=WIDE_DIMS):
-    return vectors.vector_points(vectors.read_vectors(spark, _table(tables_dir, "vectors")), dims)
+def pickup_rejects(spark, tables_dir, out_dir=None):
+    """Pickups with missing or non-finite coordinates, written as a quarantine table."""
+    out_dir = out_dir or scratch_path(spark, "pickup_rejects")
+    raw = pickups.read_pickups(spark, _table(tables_dir, "pickups"))
+    return _published(pickups.pickup_rejects(raw), f"{out_dir}/rejects")
+
+
+def vector_points(spark, tables_dir, dims=WIDE_DIMS, out_dir=None):
+    """Valid vectors; invalid ones are written to a quarantine table."""
+    out_dir = out_dir or scratch_path(spark, "vector_points")
+    raw = vectors.read_vectors(spark, _table(tables_dir, "vectors"))
+    write_table(vectors.vector_rejects(raw, dims), f"{out_dir}/rejects")
+    return _published(vectors.vector_points(raw, dims), f"{out_dir}/points")
 
 
 def vector_rejects(spark, tables_dir, dims=WIDE_DIMS):
     return vectors.vector_rejects(vectors.read_vectors(spark, _table(tables_dir, "vectors")), dims)
 
 
-def coord_file_rejects_strict(spark, tables_dir):
-    return coord_files.coord_file_rejects(_coord_lines(spark, tables_dir), strict=True)
+def _coord_job(spark, tables_dir, strict, name, out_dir):
+    out_dir = out_dir or scratch_path(spark, name)
+    lines = _coord_lines(spark, tables_dir)
+    write_table(coord_files.coord_file_rejects(lines, strict), f"{out_dir}/rejected_files")
+    return _published(coord_files.coord_file_load(lines, strict), f"{out_dir}/points")
+
+
+def coord_file_load(spark, tables_dir, out_dir=None):
+    """Points of accepted files; rejected files are written beside them."""
+    return _coord_job(spark, tables_dir, False, "coord_file_load", out_dir)
 
 
-def coord_file_load(spark, tables_dir):
-    return coord_files.coord_file_load(_coord_lines(spark, tables_dir))
+def coord_file_load_strict(spark, tables_dir, out_dir=None):
+    """Points of files accepted by the strict two-field parser."""
+    return _coord_job(spark, tables_dir, True, "coord_file_load_strict", out_dir)
 
 
-def coord_file_load_strict(spark, tables_dir):
-    return coord_files.coord_file_load(_coord_lines(spark, tables_dir), strict=True)
+def coord_file_rejects(spark, tables_dir, out_dir=None):
+    out_dir = out_dir or scratch_path(spark, "coord_file_rejects")
+    return _published(coord_files.coord_file_rejects(_coord_lines(spark, tables_dir)),
+                      f"{out_dir}/rejected_files")
 
 
-def coord_file_rejects(spark, tables_dir):
-    return coord_files.coord_file_rejects(_coord_lines(spark, tables_dir))
+def coord_file_rejects_strict(spark, tables_dir):
+    return coord_files.coord_file_rejects(_coord_lines(spark, tables_dir), strict=True)
 
 
 def item_ingest(spark, tables_dir):
+    """The numbered items by the batch rule (the streaming job is
+    ``item_ingest_stream``)."""
     return item_table(spark, tables_dir, materialize=False)
 
 
 def item_line_rejects(spark, tables_dir):
-    return item_src.item_line_rejects(
-        item_src.read_item_batches(spark, _table(tables_dir, "item_batches")))
+    """The quarantine table written by the streaming ingest."""
+    from pointstream.streaming import ingest
+    _, paths = _ingested(spark, tables_dir, "item_line_rejects")
+    return ingest.ingested_rejects(spark, paths)
 
 
 def stream_length_by_batch(spark, tables_dir):
-    return item_src.stream_length_by_batch(
-        item_src.read_item_batches(spark, _table(tables_dir, "item_batches")))
+    """The batch registry written by the streaming ingest: per batch its
+    first arrival, valid and bad lines and the stream length after it."""
+    from pointstream.streaming import ingest
+    _, paths = _ingested(spark, tables_dir, "stream_length_by_batch")
+    return ingest.ingested_registry(spark, paths)
 
 
 def item_stream_prefix(spark, tables_dir, n=PREFIX_N):
-    return item_src.stream_prefix(item_table(spark, tables_dir, False), n) \
+    """The first n items; the ingest stream stops once it has them."""
+    from pointstream.streaming import ingest
+    _, paths = _ingested(spark, tables_dir, "item_stream_prefix", stop_after=n)
+    return item_src.stream_prefix(ingest.ingested_items(spark, paths), n) \
         .select("seq", "item", "batch_id")
 
 
 def item_stream_prefix_batches(spark, tables_dir, n=PREFIX_N):
-    return item_src.stream_prefix(item_table(spark, tables_dir, False), n, whole_batches=True) \
+    """The first n items rounded up to whole micro-batches."""
+    from pointstream.streaming import ingest
+    _, paths = _ingested(spark, tables_dir, "item_stream_prefix_batches", stop_after=n)
+    return item_src.stream_prefix(ingest.ingested_items(spark, paths), n, whole_batches=True) \
         .select("seq", "item", "batch_id")
 
 
