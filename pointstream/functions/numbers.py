@@ -51,19 +51,19 @@ def unicode_digit_map() -> tuple[str, str]:
     return "".join(src), "".join(dst)
 
 
-def _java_class(code_points) -> str:
-    return "[" + "".join(f"\\x{{{cp:X}}}" for cp in code_points) + "]"
+WHITESPACE = "".join(chr(cp) for cp in WHITESPACE_CODE_POINTS)
 
 
 def strip_space(col: Column) -> Column:
     """Remove surrounding white space as Python's ``str.strip()`` does."""
-    ws = _java_class(WHITESPACE_CODE_POINTS)
-    return F.regexp_replace(col, f"^{ws}+|{ws}+$", "")
+    return F.trim(col, F.lit(WHITESPACE))
 
 
 def ascii_digits(col: Column) -> Column:
+    """Map every Unicode decimal digit to ASCII; pure-ASCII text (the usual
+    case, recognised by its byte length) skips the mapping."""
     src, dst = unicode_digit_map()
-    return F.translate(col, src, dst)
+    return F.when(F.octet_length(col) == F.length(col), col).otherwise(F.translate(col, src, dst))
 
 
 def normalized_number_text(col: Column) -> Column:
@@ -85,7 +85,12 @@ def parse_decimal(col: Column) -> Column:
 
 def parse_integer(col: Column) -> Column:
     """The signed 64-bit integer a text line denotes, or null if it is not one."""
-    txt = normalized_number_text(col)
+    return integer_of_normalized(normalized_number_text(col))
+
+
+def integer_of_normalized(txt: Column) -> Column:
+    """``parse_integer`` for text already stripped and in ASCII digits; put
+    the normalized text in its own column first so it is computed once."""
     value = F.regexp_replace(txt, "_", "").try_cast("bigint")
     return F.when(txt.rlike(INTEGER_PATTERN), value)
 

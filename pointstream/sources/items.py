@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pointstream.functions.numbers import parse_integer
+from pointstream.functions.numbers import integer_of_normalized, normalized_number_text
 from pointstream.functions.positions import exclusive_prefix_sum, number_rows
 
 ITEM_BATCH_SCHEMA = ("batch_id BIGINT, batch_time TIMESTAMP, pos INT, line STRING, "
@@ -37,8 +37,11 @@ def first_deliveries(batches: DataFrame) -> DataFrame:
         (F.col("batch_id") == F.col("_first_batch"))
         & (F.col("arrived_at") == F.col("first_arrived_at")),
     ).select("batch_id", "pos", "line", "first_arrived_at")
-    rows = rows.dropDuplicates(["batch_id", "pos"])
-    return rows.withColumn("item", parse_integer(F.col("line")))
+    # Lines repeated inside one delivery are exact copies, so a distinct over
+    # the whole row (a hash aggregate) removes them.
+    rows = rows.distinct()
+    return (rows.withColumn("_text", normalized_number_text(F.col("line")))
+            .withColumn("item", integer_of_normalized(F.col("_text"))).drop("_text"))
 
 
 def number_items(lines: DataFrame, offset: int = 0) -> DataFrame:

@@ -22,8 +22,9 @@ def read_pickups(spark, path: str) -> DataFrame:
 
 
 def distinct_pickups(pickups: DataFrame) -> DataFrame:
-    """One row per pickup_id; repeated deliveries are exact copies."""
-    return pickups.dropDuplicates(["pickup_id"])
+    """One row per pickup_id.  Rows sharing a pickup_id are exact copies, so
+    a distinct over the whole row (a hash aggregate) keeps one."""
+    return pickups.distinct()
 
 
 def _valid(df: DataFrame):
