@@ -19,7 +19,8 @@ from pointstream.operators import grid, kcenter, pairs
 from pointstream.plans import frequent as fplans
 from pointstream.plans import kcenter as kplans
 from pointstream.plans import outliers as oplans
-from pointstream.session import checkpoint_root, scratch_path
+from pointstream.session import materialize as write_once
+from pointstream.session import scratch_path
 from pointstream.sources import coord_files, items as item_src, pickups, vectors
 from pointstream.sources.sinks import write_table
 
@@ -51,8 +52,7 @@ def _table(tables_dir: str, name: str) -> str:
 def pickup_point_table(spark: SparkSession, tables_dir: str, materialize: bool = False) -> DataFrame:
     pts = pickups.pickup_points(pickups.read_pickups(spark, _table(tables_dir, "pickups")))
     if materialize:
-        checkpoint_root(spark)
-        pts = pts.checkpoint()
+        pts = write_once(pts, "pickup_points")
     return pts
 
 
@@ -62,8 +62,7 @@ def item_table(spark: SparkSession, tables_dir: str, materialize: bool = True) -
     batches = item_src.read_item_batches(spark, _table(tables_dir, "item_batches"))
     items = item_src.ingest_items(batches)
     if materialize:
-        checkpoint_root(spark)
-        items = items.checkpoint()
+        items = write_once(items, "items")
     return items
 
 

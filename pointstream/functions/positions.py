@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pointstream.session import checkpoint_root, shuffle_partitions
+from pointstream.session import materialize, shuffle_partitions
 
 DEFAULT_BLOCK = 1 << 16
 
@@ -36,10 +36,8 @@ def exclusive_prefix_sum(df: DataFrame, order_cols: Sequence[str], value_col: st
     # fixed, so a second evaluation could cut the ranges elsewhere.  The
     # partitioned rows (one per block: a small table) are written once, and
     # both the local sums and the partition totals read that copy.
-    checkpoint_root(df.sparkSession)
-    ranged = (df.repartitionByRange(parts, *order_cols)
-              .withColumn("_part", F.spark_partition_id())
-              .checkpoint(eager=True))
+    ranged = materialize(df.repartitionByRange(parts, *order_cols)
+                         .withColumn("_part", F.spark_partition_id()), "ranges")
     local_w = (Window.partitionBy("_part").orderBy(*order_cols)
                .rowsBetween(Window.unboundedPreceding, -1))
     local = ranged.withColumn("_local", F.coalesce(F.sum(value_col).over(local_w), F.lit(0)))

@@ -14,7 +14,7 @@ reaches the driver and no group is ever gathered into one task.
   the points are persisted once and lineage never grows.
 * With many groups (one point set per file, say) the centers of a round are
   a table joined to the points on the group key, and the running distance is
-  checkpointed after each round to cut lineage.
+  written after each round to cut lineage.
 
 Two-round k-center (coreset) runs the traversal inside each of L id groups,
 then over the at most K*L coreset rows; its radius is within four times the
@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pointstream.functions.geometry import euclidean
-from pointstream.session import checkpoint_root
+from pointstream.session import materialize
 
 # Up to this many groups the centers go into the pass as literals.
 MAX_LITERAL_GROUPS = 64
@@ -161,11 +161,10 @@ def _literal_traversal(state, starts, k, coords, order, group, payload) -> Trave
 
 
 def _joined_traversal(state, starts, k, coords, order, group, payload) -> Traversal:
-    checkpoint_root(state.sparkSession)
     cols = [*order, *coords, *payload]
-    new = starts.select(*group, F.lit(1).alias("rank"),
-                        *[F.col(f"c.{n}").alias(n) for n in cols],
-                        F.lit(None).cast("double").alias("gap")).checkpoint()
+    new = materialize(starts.select(*group, F.lit(1).alias("rank"),
+                                    *[F.col(f"c.{n}").alias(n) for n in cols],
+                                    F.lit(None).cast("double").alias("gap")), "centers")
     chosen = [new]
     cur = state.withColumn("_mind", F.lit(None).cast("double"))
     for rank in range(1, k + 1):
@@ -176,17 +175,16 @@ def _joined_traversal(state, starts, k, coords, order, group, payload) -> Traver
         if n_new <= MAX_BROADCAST_CENTERS:
             side = F.broadcast(side)
         d = euclidean([F.col(c) for c in coords], [F.col(f"_c_{c}") for c in coords])
-        cur = (cur.join(side, group, "left")
-               .withColumn("_mind", F.least(F.col("_mind"), d))
-               .drop(*[f"_c_{c}" for c in coords])
-               .checkpoint())
+        cur = materialize(cur.join(side, group, "left")
+                          .withColumn("_mind", F.least(F.col("_mind"), d))
+                          .drop(*[f"_c_{c}" for c in coords]), "traversal")
         if rank == k:
             break
         scored = cur.withColumn("_d", F.col("_mind")).where(F.col("_d") > 0)
         best = scored.groupBy(*group).agg(F.max(_argmax_struct(order, coords, payload)).alias("b"))
-        new = best.select(*group, F.lit(rank + 1).alias("rank"),
-                          *[F.col(f"b.{n}").alias(n) for n in cols],
-                          F.col("b._d").alias("gap")).checkpoint()
+        new = materialize(best.select(*group, F.lit(rank + 1).alias("rank"),
+                                      *[F.col(f"b.{n}").alias(n) for n in cols],
+                                      F.col("b._d").alias("gap")), "centers")
         chosen.append(new)
     centers = chosen[0]
     for extra in chosen[1:]:

@@ -34,8 +34,12 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
 
 
-def materialize(df):
-    """Write ``df`` once to the checkpoint folder and cut its lineage, for a
-    result that several branches of a job read."""
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+def materialize(df, name: str = "table"):
+    """Write ``df`` once as a parquet table below the checkpoint folder and
+    read it back: the lineage is cut and every later branch reads the
+    written copy.  (An eager ``checkpoint()`` of an uncached plan would
+    compute it twice.)"""
+    spark = df.sparkSession
+    path = scratch_path(spark, name)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
