@@ -16,6 +16,7 @@ them, which bounds the join by (points in sparse cells) x (their n7).
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
@@ -156,20 +157,62 @@ def _candidate_balls(points: DataFrame, radius: float, max_neighbors: int,
             .select(*group, *[F.col(f"p_{c}").alias(c) for c in coords], "ball_size"))
 
 
+# Cells of side D / sqrt(d), shrunk by this factor, have a diameter below D.
+CELL_SHRINK = 1.0 - 1e-7
+
+
+def _sparse_cell_balls(points: DataFrame, radius: float, max_neighbors: int,
+                       coords: Sequence[str], group: Sequence[str]) -> DataFrame:
+    """Ball sizes of the positions whose own cell holds at most M points.
+
+    With cells of side D / sqrt(d) any two points of a cell are within D,
+    so a point of a cell holding more than M points is an inlier.  The
+    remaining positions are probed against every neighbouring bucket of
+    side D on the leading coordinates.
+    """
+    d = len(coords)
+    side = F.lit(float(radius) / math.sqrt(d) * CELL_SHRINK)
+    cell = [F.floor(F.col(c) / side).cast("long").alias(f"_k{k}") for k, c in enumerate(coords)]
+    pos = _positions(points, coords, group).select("*", *cell)
+    cell_keys = [*group, *[f"_k{k}" for k in range(d)]]
+    sparse = (pos.groupBy(*cell_keys).agg(F.sum("_w").alias("_n"))
+              .where(F.col("_n") <= max_neighbors).drop("_n"))
+    probes = pos.join(sparse, cell_keys, "left_semi").select(*group, *coords)
+    dims = min(d, MAX_BUCKET_DIMS)
+    full = F.array(*[F.struct(*[F.lit((code // 3 ** k) % 3 - 1).alias(f"_d{k}")
+                                for k in range(dims)])
+                     for code in range(3 ** dims)])
+    build = _bucketed(pos.select(*group, *coords, "_w"), coords, radius, dims)
+    probe = (_bucketed(probes.select(*group, *[F.col(c).alias(f"p_{c}") for c in coords],
+                                     *[F.col(c) for c in coords[:dims]]),
+                       coords, radius, dims)
+             .select(*group, *[f"p_{c}" for c in coords], *[f"_b{k}" for k in range(dims)],
+                     F.inline(full))
+             .select(*group, *[f"p_{c}" for c in coords],
+                     *[(F.col(f"_b{k}") + F.col(f"_d{k}")).alias(f"_b{k}") for k in range(dims)]))
+    near = probe.join(build, [*group, *[f"_b{k}" for k in range(dims)]])
+    dist = euclidean([F.col(f"p_{c}") for c in coords], [F.col(c) for c in coords])
+    return (near.where(dist <= F.lit(float(radius)))
+            .groupBy(*group, *[f"p_{c}" for c in coords])
+            .agg(F.sum("_w").cast("long").alias("ball_size"))
+            .select(*group, *[F.col(f"p_{c}").alias(c) for c in coords], "ball_size"))
+
+
 def exact_outliers(points: DataFrame, radius: float, max_neighbors: int,
                    coords: Sequence[str] = ("x", "y"), id_col: str = "id",
                    group: Sequence[str] = ()) -> DataFrame:
     """Points with ball_size <= M, with their ball_size.
 
-    In 2-D only points of cells with n3 <= M are measured; with more
-    coordinates every point is.
+    Only points that can be outliers are measured: in 2-D those of grid
+    cells with n3 <= M, in more dimensions those whose own cell of side
+    D / sqrt(d) holds at most M points.
     """
     if len(coords) == 2:
         balls = _candidate_balls(points, radius, max_neighbors, coords, group)
-        balls = balls.where(F.col("ball_size") <= max_neighbors)
-        return points.join(balls, [*group, *coords])
-    return ball_sizes(points, radius, coords, id_col, group) \
-        .where(F.col("ball_size") <= max_neighbors)
+    else:
+        balls = _sparse_cell_balls(points, radius, max_neighbors, coords, group)
+    balls = balls.where(F.col("ball_size") <= max_neighbors)
+    return points.join(balls, [*group, *coords])
 
 
 def exact_outlier_count(points: DataFrame, radius: float, max_neighbors: int,

@@ -81,3 +81,30 @@ def test_wide_points(spark):
         return math.sqrt(s)
     want = {i: sum(1 for _, c in vecs if dist(v, c) <= 1.5) for i, v in vecs}
     assert got == want
+
+
+def test_wide_outliers_against_brute_force(spark):
+    rng = random.Random(9)
+    centers = [[rng.uniform(-5, 5) for _ in range(6)] for _ in range(4)]
+    vecs = []
+    for i in range(400):
+        if i % 50 == 0:
+            c = [rng.uniform(-20, 20) for _ in range(6)]          # scattered noise
+        else:
+            base = centers[i % 4]
+            c = [v + rng.gauss(0, 0.4 if i % 4 else 1.5) for v in base]
+        vecs.append((i, [round(v, 3) for v in c]))
+    vecs.append((1000, list(vecs[0][1])))                          # a copy under another id
+    df = spark.createDataFrame(vecs, "id long, coords array<double>")
+    from pointstream.sources.vectors import expand_coords
+    wide, names = expand_coords(df, 6)
+
+    def dist(a, b):
+        s = 0.0
+        for u, v in zip(a, b):
+            s = s + (u - v) * (u - v)
+        return math.sqrt(s)
+    for radius, m in ((1.0, 3), (2.0, 5)):
+        balls = {i: sum(1 for _, c in vecs if dist(v, c) <= radius) for i, v in vecs}
+        got = {r["id"]: r["ball_size"] for r in pairs.exact_outliers(wide, radius, m, names).collect()}
+        assert got == {i: b for i, b in balls.items() if b <= m}
