@@ -126,7 +126,17 @@ def sticky_table(items: DataFrame, phi: float, epsilon: float, drop: str = "lt",
     n = stream_length(items)
     last_prune = F.floor(n / F.lit(w)).cast("long")
     per = (items.withColumn("bucket", F.floor((F.col("seq") - 1) / F.lit(w)).cast("long") + 1)
-           .groupBy("item", "bucket").agg(F.count(F.lit(1)).alias("c"))
+           .groupBy("item", "bucket").agg(F.count(F.lit(1)).alias("c")))
+    # An item last seen before the final prune survives it only if its whole
+    # count reaches that prune's threshold; every other such item is absent,
+    # so the long tail is dropped before the per-item scans.
+    final_thr = F.lit(float(pe)) * (last_prune * F.lit(w)).cast("double")
+    final_need = F.ceil(final_thr) if drop == "lt" else F.floor(final_thr) + 1
+    candidates = (per.groupBy("item")
+                  .agg(F.sum("c").alias("_tot"), F.max("bucket").alias("_last"))
+                  .where((F.col("_last") > last_prune) | (F.col("_tot") >= final_need))
+                  .select("item"))
+    per = (per.join(candidates, "item", "left_semi")
            .withColumn("chunk", F.floor(F.col("bucket") / F.lit(chunk)).cast("long")))
 
     # Level 1: inside a chunk.
