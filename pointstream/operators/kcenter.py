@@ -33,8 +33,10 @@ from pyspark.sql import types as T
 from pointstream.functions.geometry import euclidean
 from pointstream.session import materialize
 
-# Up to this many groups the centers go into the pass as literals.
+# Up to this many groups, and this many center terms in one expression, the
+# centers go into the pass as literals.
 MAX_LITERAL_GROUPS = 64
+MAX_LITERAL_TERMS = 64
 # A table of new centers up to this many rows is broadcast to the points.
 MAX_BROADCAST_CENTERS = 200_000
 
@@ -95,7 +97,7 @@ def farthest_first(points: DataFrame, k: int, coords: Sequence[str] = ("x", "y")
     if not group:
         starts = starts.where(F.col("c").isNotNull())
     sample = starts.limit(max_literal_groups + 1).collect()
-    if len(sample) <= max_literal_groups:
+    if len(sample) <= max_literal_groups and len(sample) * k <= max(MAX_LITERAL_TERMS, k):
         return _literal_traversal(state, sample, k, coords, order, group, payload)
     return _joined_traversal(state, starts, k, coords, order, group, payload)
 
