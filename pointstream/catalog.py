@@ -23,6 +23,7 @@ from pointstream.session import materialize as write_once
 from pointstream.session import scratch_path
 from pointstream.sources import coord_files, items as item_src, pickups, vectors
 from pointstream.sources.sinks import write_table
+from pointstream.streaming import estimators, ingest
 
 # Standard settings of the service.
 PAIR_RADIUS = 0.001
@@ -145,7 +146,6 @@ def item_ingest(spark, tables_dir):
 
 def item_line_rejects(spark, tables_dir):
     """The quarantine table written by the streaming ingest."""
-    from pointstream.streaming import ingest
     _, paths = _ingested(spark, tables_dir, "item_line_rejects")
     return ingest.ingested_rejects(spark, paths)
 
@@ -153,14 +153,12 @@ def item_line_rejects(spark, tables_dir):
 def stream_length_by_batch(spark, tables_dir):
     """The batch registry written by the streaming ingest: per batch its
     first arrival, valid and bad lines and the stream length after it."""
-    from pointstream.streaming import ingest
     _, paths = _ingested(spark, tables_dir, "stream_length_by_batch")
     return ingest.ingested_registry(spark, paths)
 
 
 def item_stream_prefix(spark, tables_dir, n=PREFIX_N):
     """The first n items; the ingest stream stops once it has them."""
-    from pointstream.streaming import ingest
     _, paths = _ingested(spark, tables_dir, "item_stream_prefix", stop_after=n)
     return item_src.stream_prefix(ingest.ingested_items(spark, paths), n) \
         .select("seq", "item", "batch_id")
@@ -168,7 +166,6 @@ def item_stream_prefix(spark, tables_dir, n=PREFIX_N):
 
 def item_stream_prefix_batches(spark, tables_dir, n=PREFIX_N):
     """The first n items rounded up to whole micro-batches."""
-    from pointstream.streaming import ingest
     _, paths = _ingested(spark, tables_dir, "item_stream_prefix_batches", stop_after=n)
     return item_src.stream_prefix(ingest.ingested_items(spark, paths), n, whole_batches=True) \
         .select("seq", "item", "batch_id")
@@ -441,14 +438,12 @@ def _item_log(tables_dir: str) -> str:
 
 
 def _stream_paths(spark, name, out_dir):
-    from pointstream.streaming.ingest import IngestPaths
-    return IngestPaths(out_dir or scratch_path(spark, name))
+    return ingest.IngestPaths(out_dir or scratch_path(spark, name))
 
 
 def item_ingest_stream(spark, tables_dir, out_dir=None, max_files_per_trigger=None):
     """The numbered items, ingested as a stream from the item log (rejects and
     the batch registry are written beside them)."""
-    from pointstream.streaming import ingest
     paths = ingest.run_item_ingest(spark, _item_log(tables_dir),
                                    _stream_paths(spark, "item_ingest", out_dir).root,
                                    max_files_per_trigger)
@@ -456,7 +451,6 @@ def item_ingest_stream(spark, tables_dir, out_dir=None, max_files_per_trigger=No
 
 
 def _ingested(spark, tables_dir, name, stop_after=None):
-    from pointstream.streaming import ingest
     root = scratch_path(spark, name)
     paths = ingest.run_item_ingest(spark, _item_log(tables_dir), f"{root}/ingest",
                                    stop_after=stop_after)
@@ -464,26 +458,22 @@ def _ingested(spark, tables_dir, name, stop_after=None):
 
 
 def item_counts_stream(spark, tables_dir):
-    from pointstream.streaming import estimators
     root, paths = _ingested(spark, tables_dir, "item_counts_stream")
     return estimators.run_item_counts(spark, paths.items, f"{root}/counts")
 
 
 def reservoir_stream(spark, tables_dir, phi=PHI, seed=SEED):
-    from pointstream.streaming import estimators
     root, paths = _ingested(spark, tables_dir, "reservoir_stream")
     return estimators.run_reservoir(spark, paths.items, f"{root}/reservoir", fq.sample_size(phi),
                                     seed)
 
 
 def sticky_table_stream(spark, tables_dir, phi=PHI, epsilon=EPSILON):
-    from pointstream.streaming import estimators
     root, paths = _ingested(spark, tables_dir, "sticky_table_stream")
     return estimators.run_sticky_table(spark, paths.items, f"{root}/sticky", phi, epsilon, "lt")
 
 
 def sticky_sample_stream(spark, tables_dir, phi=PHI, epsilon=EPSILON, delta=DELTA, seed=SEED):
-    from pointstream.streaming import estimators
     root, paths = _ingested(spark, tables_dir, "sticky_sample_stream")
     return estimators.run_sticky_sample(spark, paths.items, f"{root}/sample", phi, epsilon, delta,
                                         seed)
@@ -494,7 +484,6 @@ def frequent_items_job(spark, tables_dir, n=PREFIX_N, phi=PHI, epsilon=EPSILON,
     """The frequent-items program: stream the log until n items are taken,
     then label the exact, reservoir and sticky estimates of that prefix.
     Writes the labelled report and the summary sizes under ``out_dir``."""
-    from pointstream.streaming import ingest
     root = out_dir or scratch_path(spark, "frequent_items_job")
     paths = ingest.run_item_ingest(spark, _item_log(tables_dir), f"{root}/ingest",
                                    stop_after=n)
@@ -508,7 +497,6 @@ def sticky_stream_job(spark, tables_dir, n=PREFIX_N, phi=PHI, epsilon=EPSILON, o
     """The stand-alone sticky-sampling program: stream the first n items into
     a pruned count table (drop at or below (phi - eps) * t), report the items
     above eps * N marked by support, and write the table size beside them."""
-    from pointstream.streaming import estimators, ingest
     root = out_dir or scratch_path(spark, "sticky_stream_job")
     paths = ingest.run_item_ingest(spark, _item_log(tables_dir), f"{root}/ingest",
                                    stop_after=n)
