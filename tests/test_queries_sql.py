@@ -110,3 +110,27 @@ def test_job_matches_sql(spark, tables, name):
     want = con.execute(sql).df()
     assert list(got.columns) == list(want.columns)
     assert _norm(got) == _norm(want)
+
+
+ODD_CASES = ["pickup_points", "pickup_rejects", "vector_points", "vector_rejects",
+             "coord_file_load", "coord_file_rejects", "item_ingest", "item_line_rejects",
+             "stream_length_by_batch", "exact_outliers", "classify_cells", "sticky_table"]
+
+
+@pytest.fixture(scope="module")
+def odd_tables(data_dir):
+    folder = f"{data_dir}/odd"
+    con = duckdb.connect()
+    con.execute("SET TimeZone='UTC'")
+    for t in ("pickups", "coord_lines", "item_batches", "vectors"):
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
+    return folder, con
+
+
+@pytest.mark.parametrize("name", ODD_CASES)
+def test_job_matches_sql_on_dirty_tables(spark, odd_tables, name):
+    folder, con = odd_tables
+    job, sql = CASES[name]
+    got = job(spark, folder).toPandas()
+    want = con.execute(sql).df()
+    assert _norm(got) == _norm(want)
