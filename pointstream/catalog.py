@@ -459,7 +459,8 @@ def _ingested(spark, tables_dir, name, stop_after=None):
 
 def item_counts_stream(spark, tables_dir):
     root, paths = _ingested(spark, tables_dir, "item_counts_stream")
-    return estimators.run_item_counts(spark, paths.items, f"{root}/counts")
+    counts = estimators.run_item_counts(spark, paths.items, f"{root}/counts")
+    return _published(counts, f"{root}/counts_table")
 
 
 def reservoir_stream(spark, tables_dir, phi=PHI, seed=SEED):
