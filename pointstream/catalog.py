@@ -465,19 +465,22 @@ def item_counts_stream(spark, tables_dir):
 
 def reservoir_stream(spark, tables_dir, phi=PHI, seed=SEED):
     root, paths = _ingested(spark, tables_dir, "reservoir_stream")
-    return estimators.run_reservoir(spark, paths.items, f"{root}/reservoir", fq.sample_size(phi),
-                                    seed)
+    sample = estimators.run_reservoir(spark, paths.items, f"{root}/reservoir",
+                                      fq.sample_size(phi), seed)
+    return _published(sample, f"{root}/sample_table")
 
 
 def sticky_table_stream(spark, tables_dir, phi=PHI, epsilon=EPSILON):
     root, paths = _ingested(spark, tables_dir, "sticky_table_stream")
-    return estimators.run_sticky_table(spark, paths.items, f"{root}/sticky", phi, epsilon, "lt")
+    table = estimators.run_sticky_table(spark, paths.items, f"{root}/sticky", phi, epsilon, "lt")
+    return _published(table, f"{root}/sticky_table")
 
 
 def sticky_sample_stream(spark, tables_dir, phi=PHI, epsilon=EPSILON, delta=DELTA, seed=SEED):
     root, paths = _ingested(spark, tables_dir, "sticky_sample_stream")
-    return estimators.run_sticky_sample(spark, paths.items, f"{root}/sample", phi, epsilon, delta,
-                                        seed)
+    sample = estimators.run_sticky_sample(spark, paths.items, f"{root}/sample", phi, epsilon,
+                                          delta, seed)
+    return _published(sample, f"{root}/sticky_sample")
 
 
 def frequent_items_job(spark, tables_dir, n=PREFIX_N, phi=PHI, epsilon=EPSILON, seed=SEED,
