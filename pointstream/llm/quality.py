@@ -48,12 +48,14 @@ def _logistic(x: np.ndarray) -> np.ndarray:
 
 
 def _word_features(word: str) -> tuple[int, ...]:
-    """The word without punctuation, its first letters, and its look."""
+    """The word without punctuation, its first letters, and its look.  The first
+    letters catch inflected and compound forms."""
     core = word.lower().strip(".,;:'\"()" + SYMBOLS)
     tail = word[len(word.rstrip(SYMBOLS)):][-2:]
     look = f"{tail} {len(word) > 1 and word.isupper()}"
     return tuple(crc32(f"{kind} {part}".encode("utf-8", "replace")) % FEATURES
-                 for kind, part in (("word", core), ("start", core[:5]), ("look", look)))
+                 for kind, part in (("word", core), ("start", core[:4]),
+                                    ("start", core[:6]), ("look", look)))
 
 
 def featurizer(wanted: np.ndarray | None = None) -> Callable[[str | None], np.ndarray]:
@@ -98,7 +100,9 @@ def _telling(features: np.ndarray, grades: np.ndarray, all_grades: np.ndarray, k
 
 
 def fit_ordinal(texts: list[np.ndarray], grades: np.ndarray, n_grades: int) -> OrdinalModel:
-    """Maximum likelihood with a small penalty, by gradient steps.
+    """Maximum likelihood with a small penalty, by gradient steps.  The steps
+    move the first threshold and the logarithms of the gaps above it, so the
+    thresholds keep their order even if a grade is missing.
 
     ``texts`` holds each text's distinct features.  Without texts all weights
     are 0 and the thresholds spread evenly.
@@ -116,25 +120,28 @@ def fit_ordinal(texts: list[np.ndarray], grades: np.ndarray, n_grades: int) -> O
     keep = number[features] >= 0
     row, column = row[keep], number[features[keep]]
 
-    params = np.concatenate([np.zeros(len(wanted)), thresholds])
+    params = np.concatenate([np.zeros(len(wanted)), thresholds[:1], np.log(np.diff(thresholds))])
     mean, square = np.zeros_like(params), np.zeros_like(params)
     for step in range(1, STEPS + 1):
-        w, cuts = params[:len(wanted)], params[len(wanted):]
+        w, gaps = params[:len(wanted)], np.exp(params[len(wanted) + 1:])
+        cuts = params[len(wanted)] + np.append(0, np.cumsum(gaps))
         score = PRESENT * np.bincount(row, weights=w[column], minlength=n)
         upper = np.where(grades < k - 1, _logistic(np.append(cuts, 0)[grades] - score), 1.0)
         lower = np.where(grades > 0, _logistic(np.append(0, cuts)[grades] - score), 0.0)
         chance = np.maximum(upper - lower, 1e-12)
         up, down = upper * (1 - upper) / chance, lower * (1 - lower) / chance
+        pull = np.array([down[grades == g + 1].sum() - up[grades == g].sum() for g in range(k - 1)])
         gradient = np.concatenate([
             PRESENT * np.bincount(column, weights=(up - down)[row], minlength=len(wanted)) / n
             + SHRINK * w,
-            [(down[grades == g + 1].sum() - up[grades == g].sum()) / n for g in range(k - 1)]])
+            np.cumsum(pull[::-1])[::-1] / n * np.append(1, gaps)])
         mean = 0.9 * mean + 0.1 * gradient
         square = 0.99 * square + 0.01 * gradient ** 2
         params = params - RATE * (mean / (1 - 0.9 ** step)) / (
             np.sqrt(square / (1 - 0.99 ** step)) + 1e-8)
     weights[wanted] = params[:len(wanted)]
-    return OrdinalModel(weights, np.maximum.accumulate(params[len(wanted):]))
+    return OrdinalModel(weights, params[len(wanted)] + np.append(
+        0, np.cumsum(np.exp(params[len(wanted) + 1:]))))
 
 
 def train_on_ratings(docs: DataFrame, ratings: DataFrame, n_grades: int,
