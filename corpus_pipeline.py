@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pointstream.llm import mixing, quality, sharding, simhash
+from pointstream.llm import decontaminate, mixing, quality, sharding, simhash
 from pointstream.session import materialize
 
 
@@ -30,6 +30,12 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     return simhash.keep_one_of_each_group(docs, simhash.group_near_duplicates(docs))
 
 
+def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Drop documents that hold a benchmark item or a paraphrase of one."""
+    benchmark = spark.read.parquet(f"{sf_dir}/benchmark.parquet")
+    return decontaminate.drop_leaks(docs, decontaminate.find_leaks(docs, benchmark))
+
+
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Put the documents in training order, as often as their source's weight asks."""
     mix = mixing.mix_documents(docs, mixing.standard_schedule(docs))
@@ -44,6 +50,7 @@ def place_on_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 STAGES = [
     ("quality classifier", select_quality),
     ("SimHash near-dedup", drop_near_duplicates),
+    ("benchmark decontamination", drop_benchmark_leaks),
     ("mixing sources to target weights", mix_to_weights),
     ("sharding", place_on_shards),
 ]

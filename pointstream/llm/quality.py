@@ -198,7 +198,8 @@ def rate_documents(docs: DataFrame, model_docs: DataFrame, labels: DataFrame) ->
 
 
 def rate_quality(spark: SparkSession, tables: str) -> DataFrame:
-    """Expected grade, chance of the top grade and decision for all documents."""
+    """Rate all documents and select those that are probably of the top grade,
+    with their expected grade and the chance of the top grade."""
     docs = spark.read.parquet(f"{tables}/documents.parquet")
     rated = rate_documents(docs, docs, spark.read.parquet(f"{tables}/labels.parquet"))
-    return rated.select("doc_id", "_rating.*").withColumn("keep", F.col("p_high") >= 0.5)
+    return rated.select("doc_id", "_rating.*").filter("p_high >= 0.5")
