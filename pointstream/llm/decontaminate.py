@@ -6,17 +6,18 @@ vector sum points the same way as a benchmark item's are candidates.  For these
 the longest common subsequence of words decides, and for paraphrases also
 whether the item's answer is there.
 
-Documents are read once and kept as word hashes.  Word counts and the
-decomposition are summed in Spark over all passages; only matrices whose size
-the parameters fix reach the driver.
+Documents are read once and kept as word hashes.  Word counts cover all of
+them, and all passages are searched; the decomposition, which only serves to
+find candidates, is fitted on the passages of a bounded sample of documents.
+Its sums are made in Spark, and only matrices whose size the parameters fix
+reach the driver.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -26,21 +27,28 @@ from pyspark.sql import functions as F
 from pointstream.session import materialize
 
 #: Hashed words, dimensions of the latent space, words in a passage.
-TERMS, RANK, PASSAGE = 1 << 14, 64, 32
+TERMS, RANK, PASSAGE = 1 << 14, 48, 32
 #: Items of fewer words say too little to be recognised, and are passed over.
 MIN_WORDS = 8
 #: Items shorter than this are compared with half passages.
 SHORT_ITEM = 24
-MIN_COSINE = 0.55
+MIN_COSINE = 0.65
 #: A leak shares this much of the item in order, or less if the answer is there too.
 COPY_SHARE, PARAPHRASE_SHARE, ANSWER_SHARE = 0.8, 0.6, 0.8
 #: Benchmark items that are searched for in one pass over the documents.
 BLOCK_ITEMS = 2000
-#: Words of documents that are worked on together, and words that a worker remembers.
-CHUNK_WORDS, CACHE_WORDS = 1 << 16, 500_000
+#: The latent space is fitted on about so many documents.
+FIT_DOCUMENTS = 10_000
+#: Words, and bytes of text, that are worked on together.
+CHUNK_WORDS, CHUNK_BYTES = 1 << 15, 1 << 20
 
-_WORD = re.compile(r"\w+")
 _SENTENCE = re.compile(r"(?<=[.?!:])\s+|\n+")
+# Letters, digits, the underscore and all bytes of other alphabets make words.
+# Capital letters A to Z count as small ones.
+_IN_WORD = np.array([b >= 128 or chr(b).isalnum() or b == 95 for b in range(256)])
+_BYTE_VALUE = np.random.default_rng(1).integers(1, 1 << 63, 256, np.uint64)[
+    np.frombuffer(bytes(range(256)).lower(), np.uint8)]
+_BASE = 0x9E3779B97F4A7C15
 
 
 @dataclass(frozen=True)
@@ -50,14 +58,27 @@ class Item:
     answer: np.ndarray
 
 
-def hash_words(text: str | None, known: dict[str, int]) -> np.ndarray:
-    """32-bit hashes of the lower-cased words; ``known`` is a cache."""
-    if len(known) > CACHE_WORDS:
-        known.clear()
-    words = _WORD.findall((text or "").lower())
-    for word in set(words).difference(known):
-        known[word] = crc32(word.encode("utf-8", "replace"))
-    return np.fromiter(map(known.__getitem__, words), np.uint32, len(words))
+def _powers(base: int, n: int) -> np.ndarray:
+    return np.multiply.accumulate(np.append(np.uint64(1), np.full(n, base, np.uint64)))
+
+
+def hash_words(texts: Sequence[str | bytes | None]) -> tuple[np.ndarray, np.ndarray]:
+    """32-bit hashes of the words of all texts in a row, and where each text's
+    words begin and, as the last entry, end.
+
+    A word's hash is a polynomial of its bytes.  With a running sum of the
+    terms it is the difference at the word's ends, moved back to its start.
+    """
+    data = [(t.encode("utf-8", "replace") if isinstance(t, str) else t) or b"" for t in texts]
+    text = np.frombuffer(b"\n" + b"\n".join(data) + b"\n", np.uint8)
+    edges = np.flatnonzero(np.diff(_IN_WORD[text])) + 1
+    starts, ends = edges[::2], edges[1::2]
+    sums = np.cumsum(_BYTE_VALUE[text] * _powers(_BASE, len(text) - 1), dtype=np.uint64)
+    back = _powers(pow(_BASE, -1, 1 << 64), len(text) - 1)
+    words = (sums[ends - 1] - sums[starts - 1]) * back[starts]
+    words = ((words ^ words >> np.uint64(29)) * np.uint64(0xBF58476D1CE4E5B9)) >> np.uint64(32)
+    begins = np.cumsum([1, *(len(d) + 1 for d in data)])
+    return words.astype(np.uint32), np.searchsorted(starts, begins)
 
 
 def common_subsequence(a: np.ndarray, b: np.ndarray) -> int:
@@ -76,11 +97,18 @@ def common_subsequence(a: np.ndarray, b: np.ndarray) -> int:
 
 def _hashed(docs: DataFrame) -> DataFrame:
     def batches(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known: dict[str, int] = {}
         for batch in rows:
-            words = [hash_words(text.as_py(), known).tobytes() for text in batch.column(1)]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(words, pa.binary())], ["doc_id", "words"])
+            texts = batch.column(1).cast(pa.large_binary())
+            sizes = np.diff(np.frombuffer(texts.buffers()[1], np.int64)[
+                texts.offset:texts.offset + len(texts) + 1])
+            parts = np.cumsum(sizes) // CHUNK_BYTES
+            cuts = [0, *(np.flatnonzero(np.diff(parts)) + 1).tolist(), len(texts)]
+            for start, end in zip(cuts, cuts[1:], strict=False):
+                words, begins = hash_words(texts[start:end].to_pylist())
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column(0)[start:end], pa.Array.from_buffers(pa.binary(), end - start, [
+                        None, pa.py_buffer((begins * 4).astype(np.int32)), pa.py_buffer(words)])],
+                    ["doc_id", "words"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     return materialize(docs.select("doc_id", "text").mapInArrow(
@@ -93,8 +121,8 @@ def _documents(rows: Iterator[pa.RecordBatch]) -> Iterator[tuple[object, np.ndar
             yield doc_id, np.frombuffer(words.as_buffer(), np.uint32)
 
 
-def inverse_frequencies(hashed: DataFrame) -> np.ndarray:
-    """The logarithm of documents over documents with the term, by term."""
+def document_counts(hashed: DataFrame) -> tuple[float, np.ndarray]:
+    """The number of documents, and of documents that hold each term."""
     def count(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total, seen = 0, np.zeros(TERMS, np.int64)
         for _, words in _documents(rows):
@@ -109,7 +137,7 @@ def inverse_frequencies(hashed: DataFrame) -> np.ndarray:
     seen = np.zeros(TERMS + 1)
     for term, n in found:
         seen[term] = n
-    return np.log((1 + seen[-1]) / (1 + seen[:-1])).astype(np.float32)
+    return seen[-1], seen[:-1]
 
 
 def latent_space(hashed: DataFrame, weights: np.ndarray, seed: int = 0) -> np.ndarray:
@@ -120,24 +148,24 @@ def latent_space(hashed: DataFrame, weights: np.ndarray, seed: int = 0) -> np.nd
     has its leading singular vectors.  These are divided by their singular
     values, so that frequent topics don't drown the rest.
     """
-    random = np.random.default_rng(seed).standard_normal((TERMS, RANK)).astype(np.float32)
+    random = np.random.default_rng(seed).standard_normal((TERMS + 1, RANK)).astype(np.float32)
+    padded = np.append(weights, np.float32(0))
 
     def project(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros((TERMS, RANK), np.float32)
-        for terms, starts in _chunks(rows):
-            value = weights[terms]
-            lengths = np.diff(np.append(starts, len(terms)))
-            norm = np.sqrt(np.add.reduceat(value * value, starts)) + 1e-9
-            value = (value / np.repeat(norm, lengths))[:, None]
-            sums = np.add.reduceat(random[terms] * value, starts)
+        total = np.zeros((TERMS + 1, RANK))
+        for terms in _chunks(rows):
+            value = padded[terms]
+            norm = np.sqrt(np.square(value.reshape(-1, PASSAGE)).sum(axis=1)) + 1e-9
+            value = value / np.repeat(norm, PASSAGE)
+            passages = sum(random[terms[i::PASSAGE]] * value[i::PASSAGE, None] for i in range(PASSAGE))
             order = np.argsort(terms, kind="stable")
-            back = (np.repeat(sums, lengths, axis=0) * value)[order]
-            ordered = terms[order]
-            first = np.flatnonzero(np.append(True, ordered[1:] != ordered[:-1]))
-            total[ordered[first]] += np.add.reduceat(back, first)
-        used = np.flatnonzero(total.any(axis=1))
+            # Running sums over the rows of a term, taken apart at its ends.
+            sums = np.cumsum(passages[order // PASSAGE] * value[order, None], axis=0, dtype=np.float64)
+            last = np.flatnonzero(np.append(np.diff(terms[order]), 1))
+            total[terms[order[last]]] += np.diff(sums[last], axis=0, prepend=0)
+        used = np.flatnonzero(total[:TERMS].any(axis=1))
         yield pa.RecordBatch.from_arrays(
-            [pa.array(used), *(pa.array(total[used, j]) for j in range(RANK))],
+            [pa.array(used), *(pa.array(total[used, j].astype(np.float32)) for j in range(RANK))],
             ["term", *(f"y{j}" for j in range(RANK))])
 
     columns = [f"y{j}" for j in range(RANK)]
@@ -147,7 +175,7 @@ def latent_space(hashed: DataFrame, weights: np.ndarray, seed: int = 0) -> np.nd
     if found.num_rows:
         sums[found.column("term").to_numpy()] = np.column_stack(
             [found.column(c).to_numpy() for c in columns])
-    core = random.T @ sums
+    core = random[:TERMS].T @ sums
     values, vectors = np.linalg.eigh((core + core.T) / 2)
     keep = values > max(values.max(), 0) * 1e-6
     root = sums @ (vectors[:, keep] / np.sqrt(values[keep]))
@@ -156,34 +184,31 @@ def latent_space(hashed: DataFrame, weights: np.ndarray, seed: int = 0) -> np.nd
     return (left[:, keep] / singular[keep]).astype(np.float32)
 
 
-def _chunks(rows: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Terms of many documents in a row, and where each passage starts."""
+def _chunks(rows: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+    """Terms of the passages of many documents in a row.  The last passage of a
+    document is filled up with the number ``TERMS``."""
     held: list[np.ndarray] = []
-    starts: list[np.ndarray] = []
     size = 0
     for _, words in _documents(rows):
         for at in range(0, len(words), CHUNK_WORDS):
             part = (words[at:at + CHUNK_WORDS] % TERMS).astype(np.int64)
-            held.append(part)
-            starts.append(np.arange(size, size + len(part), PASSAGE))
+            held += [part, np.full(-len(part) % PASSAGE, TERMS)]
             size += len(part)
             if size >= CHUNK_WORDS:
-                yield np.concatenate(held), np.concatenate(starts)
-                held, starts, size = [], [], 0
+                yield np.concatenate(held)
+                held, size = [], 0
     if size:
-        yield np.concatenate(held), np.concatenate(starts)
+        yield np.concatenate(held)
 
 
 def read_items(rows: list) -> list[Item]:
     """Items of enough words, from rows of ``item_id, text``.  The answer is the
     last sentence."""
-    known: dict[str, int] = {}
     items = []
     for item_id, text in rows:
-        words = hash_words(text, known)
-        if len(words) >= MIN_WORDS:
-            items.append(Item(item_id, words, hash_words(
-                [s for s in _SENTENCE.split(text) if _WORD.search(s)][-1], known)))
+        sentences = [w for s in _SENTENCE.split(text or "") if len(w := hash_words([s])[0])]
+        if sum(map(len, sentences)) >= MIN_WORDS:
+            items.append(Item(item_id, np.concatenate(sentences), sentences[-1]))
     return items
 
 
@@ -203,45 +228,62 @@ class _Search:
             self.holds[n, item.words % TERMS] = True
         self.needed = np.array([len(i.words) for i in items]) * PARAPHRASE_SHARE * 0.8
 
-    def candidates(self, words: np.ndarray) -> Iterator[tuple[int, int, int]]:
-        """Items and the passages, from and to, that resemble them."""
-        step = PASSAGE // 8
-        for at in range(0, len(words), CHUNK_WORDS):
-            # Passages that begin here may reach into the next chunk.
-            terms = (words[at:at + CHUNK_WORDS + PASSAGE] % TERMS).astype(np.int64)
-            terms = np.append(terms, np.full(-len(terms) % step + PASSAGE, TERMS))
-            blocks = self.vectors[terms].reshape(-1, step, self.vectors.shape[1]).sum(axis=1)
-            for width, stride, served in self.scales:
-                if not len(served):
+    def candidates(self, docs: list[np.ndarray]) -> Iterator[tuple[int, int, int, int]]:
+        """Documents and items, and the passages, from and to, that resemble them."""
+        held, origin, size = [], [], 0
+        for n, words in enumerate(docs):
+            for at in range(0, len(words), CHUNK_WORDS):
+                # Passages that begin here may reach into the next part.  Behind
+                # it are words without a vector, so no passage spans two parts.
+                part = (words[at:at + CHUNK_WORDS + PASSAGE] % TERMS).astype(np.int64)
+                held += [part, np.full(-len(part) % 8 + PASSAGE, TERMS)]
+                origin.append((size, n, at))
+                size += len(part) + len(held[-1])
+                if size >= CHUNK_WORDS:
+                    yield from self._resembling(np.concatenate(held), np.array(origin))
+                    held, origin, size = [], [], 0
+        if size:
+            yield from self._resembling(np.concatenate(held), np.array(origin))
+
+    def _resembling(self, terms: np.ndarray, origin: np.ndarray) -> Iterator[tuple[int, int, int, int]]:
+        sums = sum(self.vectors[terms[i::4]] for i in range(4))
+        width = 4
+        while width < PASSAGE:
+            sums = sums[:-(width // 4)] + sums[width // 4:]
+            width *= 2
+            for wanted, stride, served in self.scales:
+                if wanted != width or not len(served):
                     continue
-                n = width // step
-                passages = sum(blocks[i:len(blocks) - n + 1 + i] for i in range(n))[::stride // step]
-                passages /= np.linalg.norm(passages, axis=1, keepdims=True) + 1e-9
-                place, item = np.nonzero(passages @ self.queries[served].T >= MIN_COSINE)
+                passages = sums[::stride // 4]
+                length = np.sqrt(np.einsum("ij,ij->i", passages, passages))
+                place, item = np.nonzero(
+                    passages @ self.queries[served].T >= MIN_COSINE * length[:, None] + 1e-9)
                 # The words that a passage shares with an item bound their subsequence.
-                for part in range(0, len(place), 1 << 15):
-                    p, i = place[part:part + (1 << 15)] * stride, served[item[part:part + (1 << 15)]]
+                for part in range(0, len(place), 1 << 14):
+                    p, i = place[part:part + (1 << 14)] * stride, served[item[part:part + (1 << 14)]]
                     shared = self.holds[i[:, None], terms[p[:, None] + np.arange(width)]].sum(axis=1)
-                    for k in np.flatnonzero(shared >= np.minimum(
-                            self.needed[i], width * PARAPHRASE_SHARE * 0.8)):
-                        yield int(i[k]), at + int(p[k]), at + int(p[k]) + width
-
-    def leaks(self, words: np.ndarray) -> Iterator[tuple[int, float, float, int]]:
-        """Item, share of it in order, share of its answer, and where, at best."""
-        best: dict[int, tuple[float, float, int]] = {}
-        for i, start, end in self.candidates(words):
-            item = self.items[i]
-            if i in best and best[i][0] == 1:
+                    close = np.flatnonzero(shared >= np.minimum(self.needed[i], width * PARAPHRASE_SHARE * 0.8))
+                    start, doc, at = origin[np.searchsorted(origin[:, 0], p[close], "right") - 1].T
+                    begin = at + p[close] - start
+                    yield from zip(doc.tolist(), i[close].tolist(), begin.tolist(),
+                                   (begin + width).tolist(), strict=True)
+
+    def leaks(self, docs: list[np.ndarray]) -> Iterator[tuple[int, int, float, float, int]]:
+        """Document, item, share of it in order, share of its answer, and where, at best."""
+        best: dict[tuple[int, int], tuple[float, float, int]] = {}
+        for doc, i, start, end in self.candidates(docs):
+            item, known = self.items[i], best.get((doc, i), (0.0, 0.0, 0))
+            if known[0] == 1:
                 continue
-            near = words[max(0, start - len(item.words)):end + len(item.words)]
+            near = docs[doc][max(0, start - len(item.words)):end + len(item.words)]
             share = common_subsequence(item.words, near) / len(item.words)
             if share < PARAPHRASE_SHARE:
                 continue
             answer = common_subsequence(item.answer, near) / len(item.answer)
             if share >= COPY_SHARE or answer >= ANSWER_SHARE:
-                best[i] = max(best.get(i, (0.0, 0.0, 0)), (share, answer, -start))
-        for i, (share, answer, start) in sorted(best.items()):
-            yield i, share, answer, -start
+                best[doc, i] = max(known, (share, answer, -start))
+        for (doc, i), (share, answer, start) in sorted(best.items()):
+            yield doc, i, share, answer, -start
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -268,8 +310,11 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         if not items:
             continue
         if vectors is None:
-            weights = inverse_frequencies(hashed)
-            vectors = latent_space(hashed, weights) * weights[:, None]
+            total, counts = document_counts(hashed)
+            weights = np.log((1 + total) / (1 + counts)).astype(np.float32)
+            share = F.lit(FIT_DOCUMENTS / max(total, 1) * 2.0 ** 63)
+            sample = hashed.filter(F.abs(F.xxhash64("words").cast("double")) <= share)
+            vectors = latent_space(sample, weights) * weights[:, None]
         found = found.union(_search(hashed, items, vectors, schema))
     return found
 
@@ -280,9 +325,9 @@ def _search(hashed: DataFrame, items: list[Item], vectors: np.ndarray, schema: s
     def search(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         finder = _Search(items, vectors)
         for batch in rows:
-            leaks = [(doc_id.as_py(), items[i].item_id, share, answer, word)
-                     for doc_id, words in _documents(iter([batch]))
-                     for i, share, answer, word in finder.leaks(words)]
+            docs = [words for _, words in _documents(iter([batch]))]
+            leaks = [(batch.column(0)[doc].as_py(), items[i].item_id, share, answer, word)
+                     for doc, i, share, answer, word in finder.leaks(docs)]
             if leaks:
                 yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*leaks, strict=True)],
                                                  names)
