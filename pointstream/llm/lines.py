@@ -22,7 +22,8 @@ from pointstream.session import materialize
 #: Lines of fewer words (headings, brackets) are left alone.
 MIN_WORDS = 5
 
-_WORDS = r"filter(split(line, '[\\x20\\x09-\\x0D]+'), w -> w != '')"
+# Words are compared by their 64-bit hashes.
+_WORDS = r"""transform(filter(split(line, '[\\x20\\x09-\\x0D]+'), w -> w != ''), w -> xxhash64(w))"""
 # Of two lines within one edit, the longer of n words, one half of (n - 1) / 2
 # words is the same.  The other line has n or n - 1 words.
 _HALVES = """array_distinct(flatten(transform(array(n, n + 1), n -> array(
@@ -61,7 +62,8 @@ def near_copies(lines: DataFrame, distinct: DataFrame) -> DataFrame:
         .select("hash", F.struct("doc_id", "number").alias("first"), F.expr(_WORDS).alias("words"))
         .dropDuplicates(["hash"]).withColumn("n", F.size("words")), "candidates")
 
-    variants = found.select("hash", "first", "n", F.inline(F.expr(_VARIANTS)))
+    variants = materialize(
+        found.select("hash", "first", "n", F.inline(F.expr(_VARIANTS))), "variants")
     # One word replaced: all lines with one variant are within one edit of each other.
     earliest = variants.groupBy("n", "place", "variant").agg(
         F.min(F.struct("first", "hash")).alias("least"), F.count(F.lit(1)).alias("lines"))
