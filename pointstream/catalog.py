@@ -41,7 +41,6 @@ EPSILON = 0.02
 DELTA = 0.1
 SEED = 42
 PREFIX_N = 5_000_000
-EXACT_BELOW = 200_000
 
 
 def _table(tables_dir: str, name: str) -> str:
@@ -251,10 +250,9 @@ def outlier_report_per_file(spark, tables_dir, radius=OUTLIER_RADIUS,
 
 
 def outlier_job(spark, tables_dir, radius=OUTLIER_RADIUS, max_neighbors=MAX_NEIGHBORS,
-                k=LISTING_K, out_dir=None, exact_below=EXACT_BELOW):
+                k=LISTING_K, out_dir=None):
     out_dir = out_dir or scratch_path(spark, "outlier_job")
-    return oplans.outlier_job(_coord_lines(spark, tables_dir), radius, max_neighbors, k, out_dir,
-                              exact_below)
+    return oplans.outlier_job(_coord_lines(spark, tables_dir), radius, max_neighbors, k, out_dir)
 
 
 def wide_radius_pairs(spark, tables_dir, radius=WIDE_PAIR_RADIUS):
@@ -423,9 +421,15 @@ def estimator_accuracy(spark, tables_dir, phi=PHI, epsilon=EPSILON, seed=SEED):
     return fplans.estimator_accuracy(item_table(spark, tables_dir), phi, epsilon, seed)
 
 
-def frequent_items_report(spark, tables_dir, n=PREFIX_N, phi=PHI, epsilon=EPSILON, seed=SEED):
-    items = item_src.stream_prefix(item_table(spark, tables_dir), n)
-    return fplans.frequent_items_report(items, phi, epsilon, seed)
+def _first_items(items, n):
+    """The first n items, or all of them without n."""
+    return items if n is None else item_src.stream_prefix(items, n)
+
+
+def frequent_items_report(spark, tables_dir, n=None, phi=PHI, epsilon=EPSILON, seed=SEED):
+    """All three estimators over the whole stream, or over its first n items."""
+    return fplans.frequent_items_report(_first_items(item_table(spark, tables_dir), n),
+                                        phi, epsilon, seed)
 
 
 
@@ -483,22 +487,22 @@ def sticky_sample_stream(spark, tables_dir, phi=PHI, epsilon=EPSILON, delta=DELT
     return _published(sample, f"{root}/sticky_sample")
 
 
-def frequent_items_job(spark, tables_dir, n=PREFIX_N, phi=PHI, epsilon=EPSILON, seed=SEED,
+def frequent_items_job(spark, tables_dir, n=None, phi=PHI, epsilon=EPSILON, seed=SEED,
                        out_dir=None):
-    """The frequent-items program: stream the log until n items are taken,
-    then label the exact, reservoir and sticky estimates of that prefix.
+    """The frequent-items program: stream the whole log, or until n items
+    are taken, then label the exact, reservoir and sticky estimates.
     Writes the labelled report and the summary sizes under ``out_dir``."""
     root = out_dir or scratch_path(spark, "frequent_items_job")
     paths = ingest.run_item_ingest(spark, _item_log(tables_dir), f"{root}/ingest",
                                    stop_after=n)
-    prefix = item_src.stream_prefix(ingest.ingested_items(spark, paths), n)
+    prefix = _first_items(ingest.ingested_items(spark, paths), n)
     write_table(fplans.frequent_items_report(prefix, phi, epsilon, seed), f"{root}/report")
     write_table(fplans.estimator_sizes(prefix, phi, epsilon, seed), f"{root}/sizes")
     return spark.read.parquet(f"{root}/report")
 
 
-def sticky_stream_job(spark, tables_dir, n=PREFIX_N, phi=PHI, epsilon=EPSILON, out_dir=None):
-    """The stand-alone sticky-sampling program: stream the first n items into
+def sticky_stream_job(spark, tables_dir, n=None, phi=PHI, epsilon=EPSILON, out_dir=None):
+    """The stand-alone sticky-sampling program: stream all items, or the first n, into
     a pruned count table (drop at or below (phi - eps) * t), report the items
     above eps * N marked by support, and write the table size beside them."""
     root = out_dir or scratch_path(spark, "sticky_stream_job")
@@ -508,7 +512,7 @@ def sticky_stream_job(spark, tables_dir, n=PREFIX_N, phi=PHI, epsilon=EPSILON, o
                                         max_seq=n)
     write_table(table, f"{root}/table")
     table = spark.read.parquet(f"{root}/table")
-    prefix = item_src.stream_prefix(ingest.ingested_items(spark, paths), n)
+    prefix = _first_items(ingest.ingested_items(spark, paths), n)
     big_n = fq.stream_length(prefix)
     est = table.where(F.col("cnt") > F.lit(float(epsilon)) * big_n.cast("double"))
     report = fq.flag_by_support(est, big_n, phi, epsilon).select("item", "cnt", "sign")

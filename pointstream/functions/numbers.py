@@ -25,8 +25,9 @@ WHITESPACE_CODE_POINTS = (
 
 # Python float() grammar after digits are ASCII: sign, digit part with an
 # optional point (digits on at least one side), optional exponent; single
-# underscores only between digits.
-_DIGITS = r"[0-9]+(?:_[0-9]+)*"
+# underscores only between digits.  The repeats are possessive: they never give
+# digits back, so a very long number needs no deep stack.
+_DIGITS = r"[0-9]++(?:_[0-9]++)*+"
 DECIMAL_PATTERN = (
     rf"^[+-]?(?:{_DIGITS}(?:\.(?:{_DIGITS})?)?|\.{_DIGITS})(?:[eE][+-]?{_DIGITS})?$"
 )

@@ -52,3 +52,10 @@ def test_python_grammar_agrees(spark):
             want_i = None
         assert r["d"] == want_d, r["s"]
         assert r["i"] == want_i, r["s"]
+
+
+def test_very_long_numbers(spark):
+    long = "0" + "_0" * 20_000
+    df = spark.createDataFrame([(long,), (long + "_",), ("x" * 1_000_000,)], "s string")
+    found = df.select(parse_integer(F.col("s")), parse_decimal(F.col("s"))).collect()
+    assert [tuple(r) for r in found] == [(0, 0.0), (None, None), (None, None)]
