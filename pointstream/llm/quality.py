@@ -114,7 +114,7 @@ def fit_ordinal(texts: list[np.ndarray], grades: np.ndarray, n_grades: int) -> O
         return OrdinalModel(weights, thresholds)
     row = np.repeat(np.arange(n, dtype=np.int32), [len(t) for t in texts])
     features = np.concatenate(texts)
-    wanted = np.flatnonzero(_telling(features, grades[row], grades, k))
+    wanted = np.flatnonzero(_telling(features, grades.astype(np.int8)[row], grades, k))
     number = np.full(FEATURES, -1, np.int32)
     number[wanted] = np.arange(len(wanted))
     keep = number[features] >= 0
