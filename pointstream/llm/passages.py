@@ -29,6 +29,8 @@ TOKEN_WORDS, PASSAGE_WORDS, MIN_SIMILARITY = 5, 50, 0.8
 HASHES, MIN_HASHES = 4, 2
 #: Words by which an alignment may shift inside a passage.
 SHIFT = 32
+#: Texts are searched together, for speed, up to about so many tokens.
+TOKENS_AT_ONCE = 1 << 18
 _WIDTH = PASSAGE_WORDS - TOKEN_WORDS + 1
 _MULTIPLIERS = np.random.default_rng(5).integers(1 << 62, 1 << 63, 16, np.uint64) | np.uint64(1)
 
@@ -43,17 +45,30 @@ def tokens_of(text: str | None) -> np.ndarray:
     return tokens ^ tokens >> np.uint64(31)
 
 
-def compact_windows(tokens: np.ndarray, which: int) -> Iterator[tuple[int, int, int]]:
-    """``centre, left, right`` for the windows of hash function ``which`` that
-    hold a whole passage: the centre has the smallest hash from left to right."""
+def _nearest_smaller(values: np.ndarray) -> np.ndarray:
+    """How many values come up to and with the last smaller one before each value."""
+    values = np.append(np.uint64(0), values)
+    found = np.maximum(np.arange(len(values)) - 1, 0)
+    unsure = np.arange(len(values))
+    while len(unsure):
+        unsure = unsure[values[found[unsure]] > values[unsure]]
+        # All values between another value and its own find are larger than it.
+        found[unsure] = found[found[unsure]]
+    return found[1:]
+
+
+def compact_windows(tokens: np.ndarray, which: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """``centre, left, right`` of the windows of hash function ``which`` that
+    hold a whole passage: the centre has the smallest hash from left to right.
+    Zeros separate texts, and no window holds one."""
     n = len(tokens)
     if n < _WIDTH:
-        return
+        return (np.zeros(0, np.int64),) * 3
     hashes = tokens * _MULTIPLIERS[TOKEN_WORDS + which]
     # The place in the low bits breaks ties and tells where a minimum is.
-    place_bits = np.uint64(max(1, n.bit_length()))
-    least = hashes >> place_bits << place_bits | np.arange(n, dtype=np.uint64)
-    keys, width = least, 1
+    place_bits = np.uint64(n.bit_length())
+    keys = hashes >> place_bits << place_bits | np.arange(n, dtype=np.uint64)
+    least, width = keys, 1
     while width < _WIDTH:
         step = min(width, _WIDTH - width)
         least = np.minimum(least[:-step], least[step:])
@@ -61,16 +76,12 @@ def compact_windows(tokens: np.ndarray, which: int) -> Iterator[tuple[int, int,
     centres = (least & ((np.uint64(1) << place_bits) - np.uint64(1))).astype(np.int64)
     centres = centres[np.append(True, centres[1:] != centres[:-1])]
     # Ancestors in the Cartesian tree have larger windows, so they are all here.
-    places, values = centres.tolist(), keys[centres].tolist()
-    lefts, stack = [0] * len(places), []
-    for i, value in enumerate(values):
-        while stack and values[stack[-1]] > value:
-            k = stack.pop()
-            yield places[k], lefts[k], places[i] - 1
-        lefts[i] = places[stack[-1]] + 1 if stack else 0
-        stack.append(i)
-    for k in stack:
-        yield places[k], lefts[k], n - 1
+    values = keys[centres]
+    edges = np.concatenate([[-1], centres, [n]])
+    left = edges[_nearest_smaller(values)] + 1
+    right = edges[len(centres) + 1 - _nearest_smaller(values[::-1])[::-1]] - 1
+    inside = tokens[centres] != 0
+    return centres[inside], left[inside], right[inside]
 
 
 def matching_parts(a: np.ndarray, b: np.ndarray) -> Iterator[tuple[int, int, int, int, float]]:
@@ -110,52 +121,71 @@ def _compare(pairs: DataFrame) -> DataFrame:
 
     def compare(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in rows:
-            found = [
-                (doc_id.as_py(), start.as_py() + first, start.as_py() + last + TOKEN_WORDS - 1,
-                 other_id.as_py(), other_start.as_py() + other_first,
-                 other_start.as_py() + other_last + TOKEN_WORDS - 1, similarity)
-                for doc_id, start, a, other_id, other_start, b in zip(*batch.columns, strict=True)
-                for first, last, other_first, other_last, similarity in matching_parts(
-                    a.values.to_numpy(), b.values.to_numpy())]
+            found = []
+            for doc_id, a_from, a, other_id, b_from, b, spans in zip(*batch.columns, strict=True):
+                a, b, a_from, b_from = a.values.to_numpy(), b.values.to_numpy(), a_from.as_py(), b_from.as_py()
+                parts = set()
+                for start, end, other_start, other_end in {tuple(s.values()) for s in spans.as_py()}:
+                    parts |= {
+                        (start + first, start + last + TOKEN_WORDS - 1, other_id.as_py(),
+                         other_start + other_first, other_start + other_last + TOKEN_WORDS - 1, similarity)
+                        for first, last, other_first, other_last, similarity in matching_parts(
+                            a[start - a_from:end + 1 - a_from],
+                            b[other_start - b_from:other_end + 1 - b_from])}
+                found += [(doc_id.as_py(), *part) for part in parts]
             if found:
                 yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*found, strict=True)], names)
 
-    return pairs.select("doc_id", "start", "tokens", "other_id", "other_start", "other_tokens").mapInArrow(
+    return pairs.select("doc_id", "start", "tokens", "other_id", "other_start", "other_tokens", "spans").mapInArrow(
         compare, "doc_id long, start_word long, end_word long, other_id long, other_start_word long, "
                  "other_end_word long, similarity double")
 
 
 def _windows(docs: DataFrame) -> DataFrame:
-    fields = ["token", "which", "doc_id", "centre", "before", "after"]
+    """``key``, the smallest hash, and where its window lies in the document."""
+    fields = ["key", "which", "doc_id", "centre", "before", "after"]
+    kinds = [pa.int64(), pa.int32(), pa.int64(), pa.int32(), pa.int32(), pa.int32()]
+
+    def windows_of(doc_ids: list[int], texts: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
+        starts = np.cumsum([0, *map(len, texts)])
+        tokens = np.concatenate(texts)
+        for which in range(HASHES):
+            centre, left, right = compact_windows(tokens, which)
+            doc = np.searchsorted(starts, centre, "right") - 1
+            key = (tokens[centre] * _MULTIPLIERS[TOKEN_WORDS + which]).view(np.int64)
+            columns = [key, np.full(len(key), which), np.array(doc_ids)[doc], centre - starts[doc],
+                       centre - left, right - centre]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(c).cast(t) for c, t in zip(columns, kinds, strict=True)], fields)
 
     def find(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in rows:
-            found: list[np.ndarray] = []
-            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
+            doc_ids, texts, size = [], [], 0
+            for doc_id, text in zip(*batch.columns, strict=True):
                 tokens = tokens_of(text.as_py())
-                for which in range(HASHES):
-                    part = np.array(list(compact_windows(tokens, which)), np.int64).reshape(-1, 3)
-                    centre, left, right = part.T
-                    found.append(np.column_stack([
-                        tokens[centre].view(np.int64), np.full(len(part), which),
-                        np.full(len(part), doc_id), centre, centre - left, right - centre]))
-            columns = np.concatenate(found).T if found else np.zeros((6, 0), np.int64)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(c).cast(t) for c, t in zip(columns, kinds, strict=True)], fields)
+                if len(tokens) < _WIDTH:
+                    continue
+                doc_ids.append(doc_id.as_py())
+                texts += [np.append(tokens, np.uint64(0))]
+                size += len(tokens)
+                if size >= TOKENS_AT_ONCE:
+                    yield from windows_of(doc_ids, texts)
+                    doc_ids, texts, size = [], [], 0
+            if texts:
+                yield from windows_of(doc_ids, texts)
 
-    kinds = [pa.int64(), pa.int32(), pa.int64(), pa.int32(), pa.int32(), pa.int32()]
-    return docs.mapInArrow(find, "token long, which int, doc_id long, centre int, before int, after int")
+    return docs.mapInArrow(find, "key long, which int, doc_id long, centre int, before int, after int")
 
 
 def _candidates(windows: DataFrame) -> DataFrame:
     """``doc_id, start, end, other_id, other_start, other_end`` in tokens."""
-    shared = (windows.groupBy("token", "which").agg(F.min("doc_id").alias("other_id"),
+    shared = (windows.groupBy("key").agg(F.min("doc_id").alias("other_id"),
                                                     F.max("doc_id").alias("last_id"))
               .filter("other_id < last_id").drop("last_id"))
-    shared = materialize(windows.join(shared, ["token", "which"]), "shared")
-    first = (shared.filter("doc_id = other_id").groupBy("token", "which")
+    shared = materialize(windows.join(shared, "key"), "shared")
+    first = (shared.filter("doc_id = other_id").groupBy("key")
              .agg(F.min(F.struct("centre", "before", "after")).alias("other")))
-    aligned = (shared.filter("doc_id > other_id").join(first, ["token", "which"])
+    aligned = (shared.filter("doc_id > other_id").join(first, "key")
                .withColumn("before", F.least("before", "other.before"))
                .withColumn("after", F.least("after", "other.after"))
                .filter(F.col("before") + F.col("after") + 1 >= _WIDTH)
@@ -171,24 +201,28 @@ def _candidates(windows: DataFrame) -> DataFrame:
             .filter(F.col("hashes") >= MIN_HASHES).drop("hashes", "band").distinct())
 
 
-def _contents(docs: DataFrame, spans: DataFrame) -> DataFrame:
-    """Add ``tokens``, the token hashes of each span of a document."""
+def _contents(docs: DataFrame, found: DataFrame) -> DataFrame:
+    """``doc_id, start, tokens`` of the part of each document that takes in all its
+    candidates, and ``earlier``, whether it is the earlier document of a pair.
+
+    Tokens are cut to 32 bits here, since only two documents at a time are compared.
+    """
     def cut(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in rows:
-            for doc_id, text, wanted in zip(*batch.columns, strict=True):
-                tokens = tokens_of(text.as_py()).view(np.int64)
-                wanted = wanted.as_py()
-                yield pa.RecordBatch.from_arrays([
-                    pa.array([doc_id.as_py()] * len(wanted), pa.int64()),
-                    pa.array([w["start"] for w in wanted], pa.int32()),
-                    pa.array([w["end"] for w in wanted], pa.int32()),
-                    pa.array([tokens[w["start"]:w["end"] + 1] for w in wanted], pa.list_(pa.int64()))],
-                    ["doc_id", "start", "end", "tokens"])
-
-    wanted = spans.distinct().groupBy("doc_id").agg(
-        F.collect_list(F.struct("start", "end")).alias("spans"))
-    return docs.join(wanted, "doc_id").select("doc_id", "text", "spans").mapInArrow(
-        cut, "doc_id long, start int, end int, tokens array<long>")
+            for doc_id, text, start, end, earlier in zip(*batch.columns, strict=True):
+                tokens = tokens_of(text.as_py())[start.as_py():end.as_py() + 1]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([doc_id.as_py()], pa.int64()), pa.array([start.as_py()], pa.int32()),
+                     pa.array([tokens.astype(np.uint32).view(np.int32)], pa.list_(pa.int32())),
+                     pa.array([earlier.as_py()])], ["doc_id", "start", "tokens", "earlier"])
+
+    parts = (found.select("doc_id", "start", "end", F.lit(False).alias("earlier"))
+             .union(found.select("other_id", "other_start", "other_end", F.lit(True)))
+             .groupBy("doc_id").agg(F.min("start").alias("start"), F.max("end").alias("end"),
+                                    F.max("earlier").alias("earlier")))
+    return (docs.join(parts, "doc_id").select("doc_id", "text", "start", "end", "earlier")
+            .mapInArrow(cut, "doc_id long, start int, tokens array<int>, earlier boolean")
+            .dropDuplicates(["doc_id"]))
 
 
 def shared_passages(docs: DataFrame) -> DataFrame:
@@ -203,12 +237,12 @@ def shared_passages(docs: DataFrame) -> DataFrame:
     """
     docs = docs.select(F.col("doc_id").cast("long"), "text").filter("doc_id IS NOT NULL")
     found = materialize(_candidates(materialize(_windows(docs), "windows")), "passages")
-    spans = found.select("doc_id", "start", "end").union(
-        found.select("other_id", "other_start", "other_end"))
-    contents = materialize(_contents(docs, spans).dropDuplicates(["doc_id", "start", "end"]), "contents")
-    other = contents.toDF("other_id", "other_start", "other_end", "other_tokens")
-    return _compare(found.join(contents, ["doc_id", "start", "end"])
-                    .join(other, ["other_id", "other_start", "other_end"])).distinct()
+    contents = materialize(_contents(docs, found), "contents")
+    earlier = (contents.filter("earlier").drop("earlier")
+               .toDF("other_id", "other_start", "other_tokens"))
+    pairs = found.groupBy("doc_id", "other_id").agg(
+        F.collect_list(F.struct("start", "end", "other_start", "other_end")).alias("spans"))
+    return _compare(pairs.join(earlier, "other_id").join(contents.drop("earlier"), "doc_id"))
 
 
 def repeated_passages(spark: SparkSession, tables: str) -> DataFrame:

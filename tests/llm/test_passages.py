@@ -19,7 +19,12 @@ def test_windows_by_definition():
             right = min((i for i in range(c, n) if hashes[i] < hashes[c]), default=n) - 1
             if right - left + 1 >= 46:
                 want.add((c, left, right))
-        assert set(compact_windows(tokens, 0)) == want
+        found = compact_windows(tokens, 0)
+        assert set(zip(*(part.tolist() for part in found), strict=True)) == want
+        end = np.zeros(1, np.uint64)
+        apart = np.concatenate([tokens, end, tokens[:50], end, end, tokens])
+        again = zip(*(part.tolist() for part in compact_windows(apart, 0)), strict=True)
+        assert {w for w in again if w[0] < n} == want
 
 
 def test_repeats_are_found_and_others_left(spark):
