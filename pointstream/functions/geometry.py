@@ -18,6 +18,18 @@ def cell_side(radius: float) -> float:
     return radius / math.pow(2.0, 1.5)
 
 
+def whole_index(quotient: Column, v: Column) -> Column:
+    """The floor of ``quotient``, which is ``v`` over a cell's side, as a long.
+
+    From 2^62 sides on, neighbouring doubles lie a thousand cells apart, so
+    only points with equal coordinates can be close.  Such a coordinate gets an
+    index from its hash, at least eight away from any other index.
+    """
+    far = F.lit((1 << 62) + 8) + F.pmod(F.xxhash64(v), F.lit((1 << 59) - 4)) * 8
+    return (F.when(F.abs(quotient) < float(1 << 62), F.floor(quotient))
+            .when(v < 0, -far).otherwise(far))
+
+
 def floor_index(v: Column, side: float) -> Column:
     """Floor division of a double by ``side`` exactly as IEEE doubles give it.
 
@@ -29,7 +41,7 @@ def floor_index(v: Column, side: float) -> Column:
     s = F.lit(float(side))
     r = v % s
     q = F.round((v - r) / s)
-    return (q - F.when(r < 0, F.lit(1.0)).otherwise(F.lit(0.0))).cast("long")
+    return whole_index(q - F.when(r < 0, F.lit(1.0)).otherwise(F.lit(0.0)), v)
 
 
 def euclidean(a: Sequence[Column], b: Sequence[Column]) -> Column:

@@ -22,7 +22,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pointstream.functions.geometry import euclidean
+from pointstream.functions.geometry import euclidean, whole_index
 from pointstream.operators.grid import assign_cells, cell_neighborhoods
 
 # Bucket side is D times this, so rounding cannot lose a pair at exactly D.
@@ -56,7 +56,7 @@ def _offsets(dims: int):
 def _bucketed(df: DataFrame, coords: Sequence[str], radius: float, dims: int) -> DataFrame:
     side = F.lit(float(radius) * BUCKET_MARGIN)
     for k in range(dims):
-        df = df.withColumn(f"_b{k}", F.floor(F.col(coords[k]) / side).cast("long"))
+        df = df.withColumn(f"_b{k}", whole_index(F.col(coords[k]) / side, F.col(coords[k])))
     return df
 
 
@@ -172,7 +172,7 @@ def _sparse_cell_balls(points: DataFrame, radius: float, max_neighbors: int,
     """
     d = len(coords)
     side = F.lit(float(radius) / math.sqrt(d) * CELL_SHRINK)
-    cell = [F.floor(F.col(c) / side).cast("long").alias(f"_k{k}") for k, c in enumerate(coords)]
+    cell = [whole_index(F.col(c) / side, F.col(c)).alias(f"_k{k}") for k, c in enumerate(coords)]
     pos = _positions(points, coords, group).select("*", *cell)
     cell_keys = [*group, *[f"_k{k}" for k in range(d)]]
     sparse = (pos.groupBy(*cell_keys).agg(F.sum("_w").alias("_n"))

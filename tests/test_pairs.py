@@ -40,6 +40,24 @@ def test_boundary_distance_is_inclusive(spark):
         == [(0, 1, 5.0)]
 
 
+def test_far_points_among_ordinary_ones(spark):
+    far = [(1e20, 0.5), (1e20, 0.6), (-1e300, 0.5), (1.7e308, -1.7e308), (0.5, 1e20), (0.5, -1e20),
+           (9e18, 0.5), (9e18, 0.5)]
+    near = [(k / 10, k % 3 / 10) for k in range(20)]
+    pts = [(i, x, y) for i, (x, y) in enumerate(far + near)]
+    df = spark.createDataFrame(pts, "id long, x double, y double")
+    want = brute_balls(pts, 0.25)
+    assert {r["id"]: r["ball_size"] for r in pairs.ball_sizes(df, 0.25).collect()} == want
+    assert {(r["id_a"], r["id_b"]) for r in pairs.radius_pairs(df, 0.25).collect()} == {
+        (a, b) for a, ax, ay in pts for b, bx, by in pts
+        if a < b and math.hypot(ax - bx, ay - by) <= 0.25}
+    for coords in (["x", "y"], ["x", "y", "z"]):
+        found = pairs.exact_outliers(df.selectExpr("*", "0D AS z"), 0.25, 2, coords)
+        assert {r["id"] for r in found.collect()} == {k for k, v in want.items() if v <= 2}
+    status = {r["id"]: r["status"] for r in grid.point_status(df, 0.25, 2).collect()}
+    assert all(status[k] == "sure" for k in range(len(far)))
+
+
 def test_random_against_all_pairs(spark):
     rng = random.Random(3)
     pts = []
