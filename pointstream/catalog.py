@@ -456,7 +456,9 @@ def item_ingest_stream(spark, tables_dir, out_dir=None, max_files_per_trigger=No
 
 def _ingested(spark, tables_dir, name, stop_after=None):
     root = scratch_path(spark, name)
+    # Only between micro-batches can the stream stop, so these take one file each.
     paths = ingest.run_item_ingest(spark, _item_log(tables_dir), f"{root}/ingest",
+                                   max_files_per_trigger=None if stop_after is None else 1,
                                    stop_after=stop_after)
     return root, paths
 

@@ -67,6 +67,33 @@ def test_ingest_stream_equals_table(spark, scratch, n_files):
     assert got == want
 
 
+def test_no_line_is_lost_where_a_file_ends(spark, scratch):
+    """Every line is a file and a micro-batch of its own; one batch comes again."""
+    t0 = dt.datetime(2026, 12, 2, 12, 0, 0, tzinfo=dt.timezone.utc)
+    rows = [(b, t0, pos, line, t0 + dt.timedelta(seconds=late))
+            for b, late, lines in ((1, 1, ["5", "x", "7"]), (2, 1, ["8", "9"]), (1, 9, ["5", "x", "7"]),
+                                   (3, 9, ["5"]))
+            for pos, line in enumerate(lines)]
+    rows.insert(2, rows[1])   # a copy of a line in the next file
+    pdf = pd.DataFrame(rows, columns=["batch_id", "batch_time", "pos", "line", "arrived_at"])
+    pdf = pdf.astype({"batch_id": "int64", "pos": "int32"})
+    os.makedirs(f"{scratch}/log")
+    for k in range(len(pdf)):
+        path = f"{scratch}/log/item_batches-{k:04d}.parquet"
+        pdf[k:k + 1].to_parquet(path, index=False, coerce_timestamps="us")
+        os.utime(path, (1_700_000_000 + k, 1_700_000_000 + k))
+    for stop in (1, 1, None):
+        paths = ingest.run_item_ingest(spark, f"{scratch}/log", f"{scratch}/out",
+                                       max_files_per_trigger=1, stop_after=stop)
+    got = sorted(tuple(r) for r in ingest.ingested_items(spark, paths)
+                 .select("seq", "item", "batch_id", "pos").collect())
+    assert got == [(1, 5, 1, 0), (2, 7, 1, 2), (3, 8, 2, 0), (4, 9, 2, 1), (5, 5, 3, 0)]
+    assert [tuple(r) for r in ingest.ingested_rejects(spark, paths).collect()] == [(1, 1, "x")]
+    lengths = ingest.ingested_registry(spark, paths).orderBy("batch_id").collect()
+    assert [(r.batch_id, r.n_items, r.n_bad, r.stream_length) for r in lengths] == [
+        (1, 2, 1, 2), (2, 2, 0, 4), (3, 1, 0, 5)]
+
+
 def test_ingest_resumes_after_stop(spark, scratch):
     pdf = make_log(seed=2)
     write_split(pdf, f"{scratch}/log", 6)
