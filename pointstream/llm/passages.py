@@ -179,12 +179,15 @@ def _windows(docs: DataFrame) -> DataFrame:
 
 def _candidates(windows: DataFrame) -> DataFrame:
     """``doc_id, start, end, other_id, other_start, other_end`` in tokens."""
-    shared = (windows.groupBy("key").agg(F.min("doc_id").alias("other_id"),
-                                                    F.max("doc_id").alias("last_id"))
-              .filter("other_id < last_id").drop("last_id"))
-    shared = materialize(windows.join(shared, "key"), "shared")
-    first = (shared.filter("doc_id = other_id").groupBy("key")
-             .agg(F.min(F.struct("centre", "before", "after")).alias("other")))
+    # Spark splits a very common key in a join only if neither side is aggregated
+    # in the same stage, so both aggregates are written first.
+    keys = materialize(
+        windows.groupBy("key").agg(F.min("doc_id").alias("other_id"), F.max("doc_id").alias("last_id"))
+        .filter("other_id < last_id").drop("last_id"), "keys")
+    shared = materialize(windows.join(keys, "key"), "shared")
+    first = materialize(
+        shared.filter("doc_id = other_id").groupBy("key")
+        .agg(F.min(F.struct("centre", "before", "after")).alias("other")), "first")
     aligned = (shared.filter("doc_id > other_id").join(first, "key")
                .withColumn("before", F.least("before", "other.before"))
                .withColumn("after", F.least("after", "other.after"))
