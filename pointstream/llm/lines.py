@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 
 from pointstream.session import materialize
 
-#: Lines of fewer words (headings, brackets) are left alone.
+#: Lines of fewer words (headings, brackets) go only if they equal an earlier
+#: line: one word is too much of them to count as a small edit.
 MIN_WORDS = 5
 
 # Words are compared by their 64-bit hashes.
@@ -85,17 +86,17 @@ def near_copies(lines: DataFrame, distinct: DataFrame) -> DataFrame:
 def drop_repeated_lines(docs: DataFrame) -> DataFrame:
     """``docs`` without repeated lines, and ``dropped_lines``, how many went.
 
-    Of equal lines the earliest stays, by document id and place in the text.  A
-    line within one edit of an earlier line goes, whether or not that line
-    stays.  White space between words doesn't count.  Rows with equal ids are
+    Of equal lines the earliest stays, by document id and place in the text.
+    Blank lines all stay.  A line within one edit of an earlier line goes,
+    whether or not that line stays, if both have five words or more.  White space between words doesn't count.  Rows with equal ids are
     taken for one document.  Documents without an id keep all lines, and a null
     text stays null.
     """
     lines = _lines(docs)
     worded = (lines.withColumn("words", F.expr(_WORDS)).withColumn("n", F.size("words"))
-              .filter(F.col("n") >= MIN_WORDS)
+              .filter("n > 0")
               .select("doc_id", "number", F.expr("xxhash64(words)").alias("hash"),
-                      F.expr(_HALVES).alias("halves")))
+                      F.when(F.col("n") >= MIN_WORDS, F.expr(_HALVES)).alias("halves")))
     worded = materialize(worded, "lines")
     distinct = materialize(
         worded.groupBy("hash").agg(F.min(F.struct("doc_id", "number")).alias("first"),

@@ -19,10 +19,10 @@ def plain(rows):
         kept = []
         for line in text.split("\n"):
             words = line.split()
-            if len(words) < 5 or not any(within_one(words, s) for s in seen):
+            if not words or words not in seen and not (len(words) >= 5 and any(
+                    within_one(words, s) for s in seen if len(s) >= 5)):
                 kept.append(line)
-            if len(words) >= 5:
-                seen.append(words)
+            seen.append(words)
         result[doc] = "\n".join(kept)
     return result
 
@@ -52,3 +52,11 @@ def test_lines_match_brute_force(spark):
     assert {d: r.text for d, r in got.items() if d in want} == want
     assert got[903].dropped_lines == 2999
     assert drop_repeated_lines(docs.limit(0)).count() == 0
+
+
+def test_short_lines_go_if_equal(spark):
+    docs = spark.createDataFrame(
+        [(1, "All rights reserved.\n\n}\n版权所有不得转载"), (2, "All  rights reserved.\n\nAll rights\n}"),
+         (3, "版权所有不得转载\nAll rights reversed.")], "doc_id long, text string")
+    got = {r.doc_id: (r.text, r.dropped_lines) for r in drop_repeated_lines(docs).collect()}
+    assert got == {1: (docs.first().text, 0), 2: ("\nAll rights", 2), 3: ("All rights reversed.", 1)}
