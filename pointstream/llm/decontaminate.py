@@ -2,7 +2,8 @@
 
 Latent semantic retrieval: a randomised singular value decomposition of the
 TF-IDF weights of all passages gives each word a short vector.  Passages whose
-vector sum points the same way as a benchmark item's are candidates.  For these
+vector sum points the same way as that of a benchmark item, or of a passage of
+a long item, are candidates.  For these
 the longest common subsequence of words decides, and for paraphrases also
 whether the item's answer is there.
 
@@ -212,16 +213,28 @@ def read_items(rows: list) -> list[Item]:
     return items
 
 
+def query_parts(words: np.ndarray) -> list[np.ndarray]:
+    """The item as a whole and, if it is longer than a passage, each passage of
+    it: one passage of a document resembles a long item too little."""
+    last = len(words) - PASSAGE
+    return [words, *(words[at:at + PASSAGE] for at in [*range(0, last, PASSAGE), last] if last > 0)]
+
+
 class _Search:
     """Finds a fixed set of items in documents."""
 
     def __init__(self, items: list[Item], vectors: np.ndarray):
         self.items, self.vectors = items, np.vstack([vectors, np.zeros_like(vectors[:1])])
-        long = np.array([len(i.words) >= SHORT_ITEM for i in items], bool)
-        #: Passage length, step and the items that it serves.
-        self.scales = [(width, width // 4, np.flatnonzero(long == is_long))
-                       for width, is_long in ((PASSAGE, True), (PASSAGE // 2, False))]
-        queries = np.array([vectors[i.words % TERMS].sum(axis=0) for i in items])
+        parts = [(n, part) for n, item in enumerate(items) for part in query_parts(item.words)]
+        #: The item that each query stands for.
+        self.owner = np.array([n for n, _ in parts])
+        long = np.array([len(i.words) >= SHORT_ITEM for i in items], bool)[self.owner]
+        #: Passage length, step and the queries that it serves, a bounded number at once.
+        self.scales = [(width, width // 4, served[at:at + BLOCK_ITEMS])
+                       for width, is_long in ((PASSAGE, True), (PASSAGE // 2, False))
+                       for served in [np.flatnonzero(long == is_long)]
+                       for at in range(0, len(served), BLOCK_ITEMS)]
+        queries = np.array([vectors[part % TERMS].sum(axis=0) for _, part in parts])
         self.queries = queries / (np.linalg.norm(queries, axis=1, keepdims=True) + 1e-9)
         self.holds = np.zeros((len(items), TERMS + 1), bool)
         for n, item in enumerate(items):
@@ -252,15 +265,18 @@ class _Search:
             sums = sums[:-(width // 4)] + sums[width // 4:]
             width *= 2
             for wanted, stride, served in self.scales:
-                if wanted != width or not len(served):
+                if wanted != width:
                     continue
                 passages = sums[::stride // 4]
                 length = np.sqrt(np.einsum("ij,ij->i", passages, passages))
-                place, item = np.nonzero(
+                place, query = np.nonzero(
                     passages @ self.queries[served].T >= MIN_COSINE * length[:, None] + 1e-9)
+                # Several queries of an item may resemble one passage.
+                place, item = np.divmod(
+                    np.unique(place * len(self.items) + self.owner[served[query]]), len(self.items))
                 # The words that a passage shares with an item bound their subsequence.
                 for part in range(0, len(place), 1 << 14):
-                    p, i = place[part:part + (1 << 14)] * stride, served[item[part:part + (1 << 14)]]
+                    p, i = place[part:part + (1 << 14)] * stride, item[part:part + (1 << 14)]
                     shared = self.holds[i[:, None], terms[p[:, None] + np.arange(width)]].sum(axis=1)
                     close = np.flatnonzero(shared >= np.minimum(self.needed[i], width * PARAPHRASE_SHARE * 0.8))
                     start, doc, at = origin[np.searchsorted(origin[:, 0], p[close], "right") - 1].T

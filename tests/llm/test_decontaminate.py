@@ -61,3 +61,18 @@ def test_planted_items_are_found_and_others_left(spark):
     assert sorted(r.doc_id for r in kept.collect()) == sorted(r[0] for r in rows if r[0] not in bad)
     assert find_leaks(docs.limit(0), benchmark).count() == 0
     assert find_leaks(docs, benchmark.limit(0)).count() == 0
+
+
+def test_long_items_are_found(spark):
+    rng = random.Random(3)
+
+    def prose(n):
+        return [f"r{rng.randrange(5000)}" for _ in range(n)]
+
+    items = [(i, prose(rng.choice([150, 300, 1000]))) for i in range(40)]
+    rows = [(i, " ".join(prose(200) + words + prose(200))) for i, words in items]
+    rows += [(i, " ".join(prose(500))) for i in range(100, 400)]
+    leaks = find_leaks(spark.createDataFrame(rows, "doc_id long, text string"),
+                       spark.createDataFrame([(i, " ".join(w)) for i, w in items],
+                                             "item_id long, text string"))
+    assert {(r.doc_id, r.item_id, r.share) for r in leaks.collect()} == {(i, i, 1.0) for i, _ in items}
