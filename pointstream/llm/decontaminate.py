@@ -7,11 +7,9 @@ a long item, are candidates.  For these
 the longest common subsequence of words decides, and for paraphrases also
 whether the item's answer is there.
 
-Documents are read once and kept as word hashes.  Word counts cover all of
-them, and all passages are searched; the decomposition, which only serves to
-find candidates, is fitted on the passages of a bounded sample of documents.
-Its sums are made in Spark, and only matrices whose size the parameters fix
-reach the driver.
+Documents are read once and kept as word hashes.  Word counts, decomposition
+and search cover all of them.  The sums are made in Spark, and only matrices
+whose size the parameters fix reach the driver.
 """
 
 from __future__ import annotations
@@ -28,18 +26,16 @@ from pyspark.sql import functions as F
 from pointstream.session import materialize
 
 #: Hashed words, dimensions of the latent space, words in a passage.
-TERMS, RANK, PASSAGE = 1 << 14, 48, 32
+TERMS, RANK, PASSAGE = 1 << 14, 64, 32
 #: Items of fewer words say too little to be recognised, and are passed over.
 MIN_WORDS = 8
 #: Items shorter than this are compared with half passages.
 SHORT_ITEM = 24
-MIN_COSINE = 0.65
+MIN_COSINE = 0.55
 #: A leak shares this much of the item in order, or less if the answer is there too.
 COPY_SHARE, PARAPHRASE_SHARE, ANSWER_SHARE = 0.8, 0.6, 0.8
 #: Benchmark items that are searched for in one pass over the documents.
 BLOCK_ITEMS = 2000
-#: The latent space is fitted on about so many documents.
-FIT_DOCUMENTS = 10_000
 #: Words, and bytes of text, that are worked on together.
 CHUNK_WORDS, CHUNK_BYTES = 1 << 15, 1 << 20
 
@@ -159,11 +155,11 @@ def latent_space(hashed: DataFrame, weights: np.ndarray, seed: int = 0) -> np.nd
             norm = np.sqrt(np.square(value.reshape(-1, PASSAGE)).sum(axis=1)) + 1e-9
             value = value / np.repeat(norm, PASSAGE)
             passages = sum(random[terms[i::PASSAGE]] * value[i::PASSAGE, None] for i in range(PASSAGE))
-            order = np.argsort(terms, kind="stable")
-            # Running sums over the rows of a term, taken apart at its ends.
-            sums = np.cumsum(passages[order // PASSAGE] * value[order, None], axis=0, dtype=np.float64)
-            last = np.flatnonzero(np.append(np.diff(terms[order]), 1))
-            total[terms[order[last]]] += np.diff(sums[last], axis=0, prepend=0)
+            # Numbers of 16 bits are sorted in linear time.
+            order = np.argsort(terms.astype(np.uint16), kind="stable")
+            first = np.flatnonzero(np.diff(terms[order], prepend=-1))
+            total[terms[order[first]]] += np.add.reduceat(
+                passages[order // PASSAGE] * value[order, None], first, axis=0)
         used = np.flatnonzero(total[:TERMS].any(axis=1))
         yield pa.RecordBatch.from_arrays(
             [pa.array(used), *(pa.array(total[used, j].astype(np.float32)) for j in range(RANK))],
@@ -328,9 +324,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         if vectors is None:
             total, counts = document_counts(hashed)
             weights = np.log((1 + total) / (1 + counts)).astype(np.float32)
-            share = F.lit(FIT_DOCUMENTS / max(total, 1) * 2.0 ** 63)
-            sample = hashed.filter(F.abs(F.xxhash64("words").cast("double")) <= share)
-            vectors = latent_space(sample, weights) * weights[:, None]
+            vectors = latent_space(hashed, weights) * weights[:, None]
         found = found.union(_search(hashed, items, vectors, schema))
     return found
 

@@ -76,3 +76,11 @@ def test_long_items_are_found(spark):
                        spark.createDataFrame([(i, " ".join(w)) for i, w in items],
                                              "item_id long, text string"))
     assert {(r.doc_id, r.item_id, r.share) for r in leaks.collect()} == {(i, i, 1.0) for i, _ in items}
+
+
+def test_rare_words_of_a_large_corpus_have_vectors(spark):
+    items = [(i, " ".join(f"item{i}word{j}" for j in range(12))) for i in range(30)]
+    docs = spark.createDataFrame(items, "doc_id long, text string").union(
+        spark.range(100, 40_000).selectExpr("id", "'the same few words'"))
+    leaks = find_leaks(docs, spark.createDataFrame(items, "item_id long, text string"))
+    assert {(r.doc_id, r.item_id) for r in leaks.collect()} == {(i, i) for i, _ in items}
