@@ -3,16 +3,35 @@
 Each stage takes the documents that its predecessor kept and returns those
 that go on.  ``run`` writes the result of every stage as a table below the
 session's checkpoint folder and reads it back for the next.
+
+Ids may be missing or shared by different texts, so stages that decide about
+documents tell them apart by a key made of the whole row.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pointstream.llm import decontaminate, mixing, quality, sharding, simhash
 from pointstream.session import materialize
 
 
+def row_hash(docs: DataFrame) -> Column:
+    """A hash of all columns.  It skips nulls, so where they are counts as well."""
+    return F.xxhash64(*[F.col(f"`{c}`") for c in docs.columns],
+                      *[F.isnull(f"`{c}`") for c in docs.columns])
+
+
+def with_key(docs: DataFrame, key: Column) -> DataFrame:
+    """``docs`` with ``key`` for ``doc_id``, which moves to ``_own_id``."""
+    return docs.withColumns({"_own_id": F.col("doc_id"), "doc_id": key})
+
+
+def without_key(keyed: DataFrame, columns: list[str]) -> DataFrame:
+    return keyed.withColumn("doc_id", F.col("_own_id")).select(columns)
+
+
 def select_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that are probably toxic or poor.
 
@@ -26,20 +45,27 @@ def select_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each near-duplicate group."""
-    return simhash.keep_one_of_each_group(docs, simhash.group_near_duplicates(docs))
+    """Keep the document with the smallest id of each near-duplicate group, or
+    one without an id if no other is there."""
+    keyed = with_key(docs, F.struct(F.isnull("doc_id").alias("unnamed"), F.col("doc_id").alias("id"),
+                                    row_hash(docs).alias("hash")))
+    return without_key(
+        simhash.keep_one_of_each_group(keyed, simhash.group_near_duplicates(keyed)), docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that hold a benchmark item or a paraphrase of one."""
     benchmark = spark.read.parquet(f"{sf_dir}/benchmark.parquet")
-    return decontaminate.drop_leaks(docs, decontaminate.find_leaks(docs, benchmark))
+    keyed = with_key(docs, row_hash(docs))
+    return without_key(
+        decontaminate.drop_leaks(keyed, decontaminate.find_leaks(keyed, benchmark)), docs.columns)
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Put the documents in training order, as often as their source's weight asks."""
-    mix = mixing.mix_documents(docs, mixing.standard_schedule(docs))
-    return mixing.training_order(docs, mix)
+    keyed = with_key(docs, row_hash(docs))
+    mix = mixing.mix_documents(keyed, mixing.standard_schedule(docs))
+    return without_key(mixing.training_order(keyed, mix), docs.columns)
 
 
 def place_on_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
