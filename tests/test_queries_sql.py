@@ -40,6 +40,7 @@ CASES = {
                                 plan_sql.OUTLIER_REPORT_PER_FILE_SQL),
     "wide_radius_pairs": (catalog.wide_radius_pairs, op_sql.WIDE_RADIUS_PAIRS_SQL),
     "wide_exact_outliers": (catalog.wide_exact_outliers, op_sql.WIDE_EXACT_OUTLIERS_SQL),
+    "wide_top_outliers": (catalog.wide_top_outliers, op_sql.WIDE_TOP_OUTLIERS_SQL),
     "farthest_first": (catalog.farthest_first, op_sql.FARTHEST_FIRST_SQL),
     "kcenter_radius_curve": (catalog.kcenter_radius_curve, op_sql.KCENTER_RADIUS_CURVE_SQL),
     "kcenter_coreset": (catalog.kcenter_coreset, op_sql.KCENTER_CORESET_SQL),
@@ -114,7 +115,8 @@ def test_job_matches_sql(spark, tables, name):
 
 ODD_CASES = ["pickup_points", "pickup_rejects", "vector_points", "vector_rejects",
              "coord_file_load", "coord_file_rejects", "item_ingest", "item_line_rejects",
-             "stream_length_by_batch", "exact_outliers", "classify_cells", "sticky_table"]
+             "stream_length_by_batch", "exact_outliers", "classify_cells", "sticky_table",
+             "wide_radius_pairs", "wide_exact_outliers", "wide_top_outliers"]
 
 
 @pytest.fixture(scope="module")
