@@ -1,6 +1,6 @@
 """Column expressions and small DataFrame helpers shared by the operators."""
 
-from pointstream.functions.geometry import array_euclidean, cell_side, euclidean, floor_index
+from pointstream.functions.geometry import cell_side, euclidean, floor_index
 from pointstream.functions.hashing import seeded_uniform
 from pointstream.functions.numbers import (
     is_finite,
@@ -11,7 +11,6 @@ from pointstream.functions.numbers import (
 from pointstream.functions.positions import exclusive_prefix_sum, number_rows
 
 __all__ = [
-    "array_euclidean",
     "cell_side",
     "euclidean",
     "exclusive_prefix_sum",

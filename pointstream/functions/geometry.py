@@ -54,11 +54,6 @@ def euclidean(a: Sequence[Column], b: Sequence[Column]) -> Column:
     return F.sqrt(total)
 
 
-def array_euclidean(a: Column, b: Column, dims: int) -> Column:
-    """Distance between two equally long coordinate arrays of ``dims`` items."""
-    return euclidean([a[k] for k in range(dims)], [b[k] for k in range(dims)])
-
-
 def point_distance(df, a: Sequence[str], b: Sequence[str], name: str = "dist"):
     """Add the Euclidean distance between two lists of coordinate columns."""
     return df.withColumn(name, euclidean([F.col(c) for c in a], [F.col(c) for c in b]))

@@ -18,11 +18,13 @@ plan and nothing is collected.
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pointstream.functions.hashing import seeded_uniform
+from pointstream.functions.positions import number_rows
 
 
 def sample_size(phi: float) -> int:
@@ -63,6 +65,28 @@ def frequent_items(counts: DataFrame, phi: float, basis: str = "distinct") -> Da
     raise ValueError(f"basis must be 'distinct' or 'length', not {basis!r}")
 
 
+def frequent_spells(items: DataFrame, phi: float) -> DataFrame:
+    """item, started_at, n_hours, cnt: the longest runs of consecutive hours in
+    each of which the item is frequent, from one row (hour, item) per occurrence.
+
+    In an hour an item is frequent if its count exceeds phi times the number of
+    distinct items of that hour.  An item has at most one row per hour here, so
+    the window holds few rows, however common the item is.
+    """
+    counts = items.groupBy("hour", "item").agg(F.count(F.lit(1)).alias("cnt"))
+    # One row per hour.
+    distinct = counts.groupBy("hour").agg(F.count(F.lit(1)).alias("_u"))
+    frequent = (counts.join(distinct, "hour")
+                .where(F.col("cnt") > F.lit(float(phi)) * F.col("_u").cast("double")))
+    # Within a run, the hour and the row number rise together.
+    run = F.col("hour") - F.row_number().over(Window.partitionBy("item").orderBy("hour"))
+    return (frequent.withColumn("_run", run).groupBy("item", "_run")
+            .agg(F.min("hour").alias("_start"), F.count(F.lit(1)).alias("n_hours"),
+                 F.sum("cnt").alias("cnt"))
+            .select("item", F.timestamp_seconds(F.col("_start") * 3600).alias("started_at"),
+                    "n_hours", "cnt"))
+
+
 def with_priority(items: DataFrame, seed: int) -> DataFrame:
     return items.withColumn("priority", seeded_uniform(F.col("seq"), seed))
 
@@ -99,18 +123,47 @@ def sticky_sample(items: DataFrame, phi: float, epsilon: float, delta: float,
 STICKY_CHUNK = 1024
 
 
+def bucket_of(seq, epsilon: float):
+    """The 1-based bucket of w positions that ``seq`` lies in."""
+    return F.floor((seq - 1) / F.lit(bucket_width(epsilon))).cast("long") + 1
+
+
+def bucket_counts(items: DataFrame, epsilon: float, group: Sequence[str] = ()) -> DataFrame:
+    """group..., item, bucket, c: occurrences per item and bucket."""
+    return (items.withColumn("bucket", bucket_of(F.col("seq"), epsilon))
+            .groupBy(*group, "item", "bucket").agg(F.count(F.lit(1)).alias("c")))
+
+
 def sticky_table(items: DataFrame, phi: float, epsilon: float, drop: str = "lt",
-                 chunk: int = STICKY_CHUNK) -> DataFrame:
-    """item, cnt: the pruned count table with free admission.
+                 chunk: int = STICKY_CHUNK, group: Sequence[str] = ()) -> DataFrame:
+    """group..., item, cnt: the pruned count table with free admission.
 
     Positions are scanned in seq order; after every multiple t of w, tracked
     items with cnt < (phi - eps) * t (``drop='le'``: <=) are dropped, and a
-    dropped item restarts at 1 when it recurs.
-
-    Computed per item without a sequential scan: occurrences are counted
-    per (item, bucket of w positions).  A start at bucket b survives if, at
-    the last prune before each later occurrence (and the last prune of all),
-    the count since b reaches the threshold; the thresholds only rise, so
+    dropped item restarts at 1 when it recurs.  Each ``group`` is a stream of
+    its own, numbered from 1.
+    """
+    per = bucket_counts(items, epsilon, group)
+    if group:
+        # One row per group; the optimizer broadcasts it if it is small.
+        lengths = items.groupBy(*group).agg(F.count(F.lit(1)).alias("n"))
+        per = per.join(lengths, list(group))
+    else:
+        per = per.withColumn("n", stream_length(items))
+    return prune_counts(per, phi, epsilon, drop, chunk, group).select(*group, "item", "cnt")
+
+
+def prune_counts(per: DataFrame, phi: float, epsilon: float, drop: str = "lt",
+                 chunk: int = STICKY_CHUNK, group: Sequence[str] = ()) -> DataFrame:
+    """group..., item, cnt, bucket: the items still tracked after n positions,
+    with the last bucket that has them, from ``per`` (group..., item, bucket, c, n).
+
+    A count carried over from an earlier part of the stream takes part as a row
+    of the bucket where the item was last seen.
+
+    Computed per item without a sequential scan.  A start at bucket b survives
+    if, at the last prune before each later occurrence (and the last prune of
+    all), the count since b reaches the threshold; the thresholds only rise, so
     those prunes are the binding ones.  The item's final count is the count
     since its earliest surviving start.
 
@@ -123,64 +176,62 @@ def sticky_table(items: DataFrame, phi: float, epsilon: float, drop: str = "lt",
         raise ValueError("drop must be 'lt' or 'le'")
     w = bucket_width(epsilon)
     pe = phi - epsilon
-    n = stream_length(items)
-    last_prune = F.floor(n / F.lit(w)).cast("long")
-    per = (items.withColumn("bucket", F.floor((F.col("seq") - 1) / F.lit(w)).cast("long") + 1)
-           .groupBy("item", "bucket").agg(F.count(F.lit(1)).alias("c")))
+    key = [*group, "item"]
+    in_key = [*key, "chunk"]
+
+    def needed(prune):
+        """The smallest count that survives the prune after bucket ``prune``."""
+        threshold = F.lit(float(pe)) * (prune * F.lit(w)).cast("double")
+        return F.ceil(threshold) if drop == "lt" else F.floor(threshold) + 1
+
+    per = per.withColumn("_B", F.floor(F.col("n") / F.lit(w)).cast("long")).drop("n")
     # An item last seen before the final prune survives it only if its whole
     # count reaches that prune's threshold; every other such item is absent,
     # so the long tail is dropped before the per-item scans.
-    final_thr = F.lit(float(pe)) * (last_prune * F.lit(w)).cast("double")
-    final_need = F.ceil(final_thr) if drop == "lt" else F.floor(final_thr) + 1
-    candidates = (per.groupBy("item")
-                  .agg(F.sum("c").alias("_tot"), F.max("bucket").alias("_last"))
-                  .where((F.col("_last") > last_prune) | (F.col("_tot") >= final_need))
-                  .select("item"))
-    per = (per.join(candidates, "item", "left_semi")
+    candidates = (per.groupBy(*key)
+                  .agg(F.sum("c").alias("_tot"), F.max("bucket").alias("_last"), F.max("_B").alias("_B"))
+                  .where((F.col("_last") > F.col("_B")) | (F.col("_tot") >= needed(F.col("_B"))))
+                  .select(*key))
+    per = (per.join(candidates, key, "left_semi")
            .withColumn("chunk", F.floor(F.col("bucket") / F.lit(chunk)).cast("long")))
 
     # Level 1: inside a chunk.
-    in_chunk = Window.partitionBy("item", "chunk").orderBy("bucket")
+    in_chunk = Window.partitionBy(*in_key).orderBy("bucket")
     rows = (per.withColumn("lcum", F.sum("c").over(
                 in_chunk.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
             .withColumn("lnext", F.lead("bucket").over(in_chunk)))
 
     # Level 2: one row per (item, chunk), scanned per item.
-    chunks = per.groupBy("item", "chunk").agg(F.sum("c").alias("ctotal"),
-                                              F.min("bucket").alias("cfirst"))
-    by_item = Window.partitionBy("item").orderBy("chunk")
+    chunks = per.groupBy(*in_key).agg(F.sum("c").alias("ctotal"), F.min("bucket").alias("cfirst"))
+    by_item = Window.partitionBy(*key).orderBy("chunk")
     chunks = (chunks
               .withColumn("cbefore", F.coalesce(F.sum("ctotal").over(
                   by_item.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
               .withColumn("cnext", F.lead("cfirst").over(by_item))
               .withColumn("total", F.sum("ctotal").over(
                   by_item.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))))
-    rows = (rows.join(chunks.select("item", "chunk", "cbefore", "cnext", "total"),
-                      ["item", "chunk"])
-            .withColumn("_B", last_prune)
+    rows = (rows.join(chunks.select(*in_key, "cbefore", "cnext", "total"), in_key)
             .withColumn("cum", F.col("cbefore") + F.col("lcum"))
             .withColumn("before", F.col("cum") - F.col("c"))
             .withColumn("next_bucket", F.coalesce("lnext", "cnext")))
-    e = F.least(F.coalesce(F.col("next_bucket") - 1, F.col("_B")), F.col("_B"))
-    thr = F.lit(float(pe)) * (e * F.lit(w)).cast("double")
-    need = F.ceil(thr) if drop == "lt" else F.floor(thr) + 1
-    rows = rows.withColumn("_term", F.when(F.col("bucket") <= F.col("_B"), F.col("cum") - need))
+    last = F.least(F.coalesce(F.col("next_bucket") - 1, F.col("_B")), F.col("_B"))
+    rows = rows.withColumn("_term", F.when(F.col("bucket") <= F.col("_B"), F.col("cum") - needed(last)))
 
     # Suffix minimum of the terms: inside the chunk, then over later chunks.
-    later_in_chunk = (Window.partitionBy("item", "chunk").orderBy(F.col("bucket").desc())
+    later_in_chunk = (Window.partitionBy(*in_key).orderBy(F.col("bucket").desc())
                       .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     rows = rows.withColumn("lsuf", F.min("_term").over(later_in_chunk))
-    cmins = rows.groupBy("item", "chunk").agg(F.min("_term").alias("cmin"))
-    later_chunks = (Window.partitionBy("item").orderBy(F.col("chunk").desc())
+    cmins = rows.groupBy(*in_key).agg(F.min("_term").alias("cmin"))
+    later_chunks = (Window.partitionBy(*key).orderBy(F.col("chunk").desc())
                     .rowsBetween(Window.unboundedPreceding, -1))
     cmins = cmins.withColumn("csuf", F.min("cmin").over(later_chunks)).drop("cmin")
-    rows = (rows.join(cmins, ["item", "chunk"])
+    rows = (rows.join(cmins, in_key)
             .withColumn("slack", F.least("lsuf", "csuf")))
     valid = F.col("slack").isNull() | (F.col("slack") >= F.col("before"))
-    return (rows.groupBy("item")
-            .agg(F.max(F.when(valid, F.col("total") - F.col("before"))).alias("cnt"))
-            .where(F.col("cnt").isNotNull())
-            .select("item", F.col("cnt").cast("long").alias("cnt")))
+    return (rows.groupBy(*key)
+            .agg(F.max(F.when(valid, F.col("total") - F.col("before"))).cast("long").alias("cnt"),
+                 F.max("bucket").alias("bucket"))
+            .where(F.col("cnt").isNotNull()))
 
 
 def sticky_frequent_items(table: DataFrame, items: DataFrame, epsilon: float) -> DataFrame:
@@ -240,7 +291,12 @@ def reservoir_by_batch(items: DataFrame, batch_lengths: DataFrame, m: int,
             .select("slot", F.col("w.seq").alias("seq"), F.col("w.item").alias("item")))
 
 
-def sorted_items(result: DataFrame) -> DataFrame:
-    """Reported items in ascending numeric order (a global sort, range
-    partitioned)."""
-    return result.orderBy("item")
+def sorted_items(report: DataFrame, method: str = "method") -> DataFrame:
+    """Add place, the 1-based place of an item among those of its method by
+    ascending number.  (method, item) is unique.  The list may be long: places
+    come from a distributed numbering, not from one task."""
+    placed = number_rows(report, [method, "item"], "_at")
+    # One row per method.
+    first = placed.groupBy(method).agg(F.min("_at").alias("_first"))
+    return (placed.join(first, method)
+            .withColumn("place", F.col("_at") - F.col("_first") + 1).drop("_at", "_first"))

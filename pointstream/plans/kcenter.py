@@ -16,7 +16,7 @@ from pointstream.operators.kcenter import (
 )
 from pointstream.sources.coord_files import coord_file_load, coord_file_rejects
 from pointstream.session import materialize
-from pointstream.sources.sinks import write_table
+from pointstream.sources.sinks import published, write_table
 
 
 def kcenter_outlier_report(points: DataFrame, max_neighbors: int, k: int, parts: int,
@@ -60,11 +60,8 @@ def kcenter_outlier_job(lines: DataFrame, max_neighbors: int, k: int, parts: int
     """The k-center program end to end over uploaded coordinate files read
     with the strict two-field parser: rejected files, points, the K centers
     and the totals are written under ``out_dir``."""
-    spark = lines.sparkSession
     write_table(coord_file_rejects(lines, strict=True), f"{out_dir}/rejected_files")
-    write_table(coord_file_load(lines, strict=True), f"{out_dir}/points")
-    points = spark.read.parquet(f"{out_dir}/points")
+    points = published(coord_file_load(lines, strict=True), f"{out_dir}/points")
     totals = kcenter_outlier_report(points, max_neighbors, k, parts,
                                     centers_out=f"{out_dir}/centers")
-    write_table(totals, f"{out_dir}/totals")
-    return spark.read.parquet(f"{out_dir}/totals")
+    return published(totals, f"{out_dir}/totals")

@@ -43,3 +43,14 @@ def materialize(df, name: str = "table"):
     path = scratch_path(spark, name)
     df.write.parquet(path)
     return spark.read.parquet(path)
+
+
+def file_system(spark: SparkSession, path: str) -> tuple:
+    """The store that holds ``path``, and ``path`` as that store's object."""
+    found = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return found.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), found
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    store, found = file_system(spark, path)
+    return bool(store.exists(found))

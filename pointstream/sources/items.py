@@ -10,11 +10,14 @@ quarantine table.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pointstream.functions.numbers import integer_of_normalized, normalized_number_text
 from pointstream.functions.positions import exclusive_prefix_sum, number_rows
+from pointstream.sources.pickups import utc_day
 
 ITEM_BATCH_SCHEMA = ("batch_id BIGINT, batch_time TIMESTAMP, pos INT, line STRING, "
                      "arrived_at TIMESTAMP")
@@ -25,10 +28,10 @@ def read_item_batches(spark, path: str) -> DataFrame:
     return spark.read.schema(ITEM_BATCH_SCHEMA).parquet(path)
 
 
-def first_deliveries(batches: DataFrame) -> DataFrame:
-    """Lines of the earliest delivery of each batch, with ``first_arrived_at``
-    and the parsed ``item`` (null for a bad line).  Copies of a line inside
-    one delivery are kept once."""
+def first_deliveries(batches: DataFrame, also: Sequence[str] = ()) -> DataFrame:
+    """Lines of the earliest delivery of each batch, with ``first_arrived_at``,
+    the parsed ``item`` (null for a bad line) and the columns in ``also``.
+    Copies of a line inside one delivery are kept once."""
     first = (batches.groupBy("batch_id")
              .agg(F.min("arrived_at").alias("first_arrived_at"))
              .withColumnRenamed("batch_id", "_first_batch"))
@@ -36,7 +39,7 @@ def first_deliveries(batches: DataFrame) -> DataFrame:
         first,
         (F.col("batch_id") == F.col("_first_batch"))
         & (F.col("arrived_at") == F.col("first_arrived_at")),
-    ).select("batch_id", "pos", "line", "first_arrived_at")
+    ).select("batch_id", "pos", "line", "first_arrived_at", *also)
     # Lines repeated inside one delivery are exact copies, so a distinct over
     # the whole row (a hash aggregate) removes them.
     rows = rows.distinct()
@@ -57,6 +60,25 @@ def ingest_items(batches: DataFrame) -> DataFrame:
     return number_items(first_deliveries(batches))
 
 
+def items_by_day(batches: DataFrame) -> DataFrame:
+    """day, seq, item: the valid items of each UTC day of ``batch_time`` as a
+    stream of its own, numbered from 1 in stream order."""
+    valid = (first_deliveries(batches, ["batch_time"]).where(F.col("item").isNotNull())
+             .withColumn("day", utc_day("batch_time")))
+    numbered = number_rows(valid, ["day", "first_arrived_at", "batch_id", "pos"], "_at")
+    # One row per day.
+    first = numbered.groupBy("day").agg(F.min("_at").alias("_first"))
+    return (numbered.join(first, "day")
+            .select("day", (F.col("_at") - F.col("_first") + 1).alias("seq"), "item"))
+
+
+def items_by_hour(batches: DataFrame) -> DataFrame:
+    """hour, item for every valid item: the UTC hour of its ``batch_time``,
+    counted from 1970, however late it arrived."""
+    return (first_deliveries(batches, ["batch_time"]).where(F.col("item").isNotNull())
+            .select(F.floor(F.unix_micros("batch_time") / F.lit(3_600_000_000)).alias("hour"), "item"))
+
+
 def item_line_rejects(batches: DataFrame) -> DataFrame:
     """batch_id, pos, line for each bad line of a first delivery."""
     return (first_deliveries(batches).where(F.col("item").isNull())

@@ -10,7 +10,7 @@ import pytest
 
 from pointstream.operators import frequent as fq
 from pointstream.sources import items as item_src
-from pointstream.streaming import estimators, ingest
+from pointstream.streaming import estimators, ingest, text
 
 
 def make_log(seed=1, batches=40):
@@ -123,7 +123,7 @@ def test_estimator_streams_equal_tables(spark, scratch):
         paths = ingest.run_item_ingest(spark, f"{scratch}/log", out, max_files_per_trigger=1,
                                        stop_after=stop)
         counts = estimators.run_item_counts(spark, paths.items, f"{scratch}/c")
-        sample = estimators.run_reservoir(spark, paths.items, f"{scratch}/r", 15, 42, shards=4)
+        sample = estimators.run_reservoir(spark, paths.items, f"{scratch}/r", 15, 42)
         tables = {drop: estimators.run_sticky_table(spark, paths.items, f"{scratch}/t{drop}",
                                                     0.07, 0.02, drop)
                   for drop in ("lt", "le")}
@@ -135,3 +135,53 @@ def test_estimator_streams_equal_tables(spark, scratch):
         assert rows(got) == rows(fq.sticky_table(items, 0.07, 0.02, drop))
     assert rows(coin.select("item", "first_seq", "cnt")) == \
         rows(fq.sticky_sample(items, 0.07, 0.02, 0.1, 42).select("item", "first_seq", "cnt"))
+
+
+def test_summaries_of_single_lines(spark, scratch):
+    """Each micro-batch brings up to three items, so items are dropped and come
+    back between them; one item makes up a third of the log."""
+    rng = random.Random(4)
+    values = [7 if rng.random() < 0.3 else rng.randrange(12) for _ in range(30)]
+    items = spark.createDataFrame([(t, v, 0, t) for t, v in enumerate(values, 1)], item_src.ITEM_SCHEMA)
+    want = sorted(map(tuple, fq.sticky_table(items, 0.4, 0.2).collect()))
+    root = f"{scratch}/items"
+    for epoch in range(10):
+        part = items.where(f"seq > {3 * epoch} and seq <= {3 * epoch + 3}")
+        ingest.publish_once(part, ingest.epoch_dir(root, epoch))
+        if epoch % 3 == 0 or epoch == 9:
+            table = estimators.run_sticky_table(spark, root, f"{scratch}/t", 0.4, 0.2)
+            sample = estimators.run_sticky_sample(spark, root, f"{scratch}/s", 0.4, 0.2, 0.9, 1)
+    assert sorted(map(tuple, table.collect())) == want
+    assert sorted(map(tuple, sample.collect())) == \
+        sorted(map(tuple, fq.sticky_sample(items, 0.4, 0.2, 0.9, 1).collect()))
+
+
+def test_text_stream(spark, scratch):
+    """Stops, restarts and files that arrive out of order change no position."""
+    rng = random.Random(5)
+    os.makedirs(f"{scratch}/in/sub")
+    ends = ["\n", "\r", "\r\n"]
+    want, bad, late = [], [], []
+    for k in range(7):
+        lines = [rng.choice(["5", " +7 ", "1_0", "x", "", "２", "9" * 30]) for _ in range(rng.choice([0, 1, 40]))]
+        name = f"{scratch}/in/{'sub/' if k % 2 else ''}f{k}.txt"
+        late.append((name, "".join(line + ends[k % 3] for line in lines).encode()))
+        for at, line in enumerate(lines, 1):
+            try:
+                value = int(line)
+                assert value < 1 << 63
+                want.append((f"file://{name}", at, value))
+            except (ValueError, AssertionError):
+                bad.append((f"f{k}.txt", at, line))
+    late.append((f"{scratch}/in/g.txt", b"1\n2\n3"))   # no line break at the end
+    want += [(f"file://{scratch}/in/g.txt", at, at) for at in (1, 2, 3)]
+    for part in (late[4:], late[:4]):
+        for name, data in part:
+            with open(name, "wb") as f:
+                f.write(data)
+        text.run_text_ingest(spark, f"{scratch}/in", f"{scratch}/out", 1, max_batches=2)
+    text.run_text_ingest(spark, f"{scratch}/in", f"{scratch}/out")
+    items = text.text_items(spark, f"{scratch}/out").orderBy("seq").collect()
+    assert [tuple(r) for r in items] == [(t, v) for t, (_, _, v) in enumerate(sorted(want), 1)]
+    rejects = text.text_rejects(spark, f"{scratch}/out").collect()
+    assert sorted((r.file_name.rsplit("/", 1)[1], r.line_no, r.line) for r in rejects) == sorted(bad)
