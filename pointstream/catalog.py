@@ -15,14 +15,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pointstream.operators import frequent as fq
-from pointstream.operators import grid, kcenter, pairs
+from pointstream.operators import arrivals, grid, kcenter, pairs
 from pointstream.plans import frequent as fplans
 from pointstream.plans import kcenter as kplans
 from pointstream.plans import outliers as oplans
 from pointstream.session import materialize as write_once
 from pointstream.session import scratch_path
 from pointstream.sources import coord_files, items as item_src, pickups, vectors
-from pointstream.sources.sinks import write_table
+from pointstream.sources.sinks import published, write_table
 from pointstream.streaming import estimators, ingest
 
 # Standard settings of the service.
@@ -77,25 +77,19 @@ def _wide_points(spark, tables_dir, dims=WIDE_DIMS):
 
 # ---------------------------------------------------------------- sources
 
-def _published(df: DataFrame, path: str) -> DataFrame:
-    """Write ``df`` to ``path`` and return the written table."""
-    write_table(df, path)
-    return df.sparkSession.read.parquet(path)
-
-
 def pickup_points(spark, tables_dir, out_dir=None):
     """Clean pickup points; the quarantine and the point table are written."""
     out_dir = out_dir or scratch_path(spark, "pickup_points")
     raw = pickups.read_pickups(spark, _table(tables_dir, "pickups"))
     write_table(pickups.pickup_rejects(raw), f"{out_dir}/rejects")
-    return _published(pickups.pickup_points(raw), f"{out_dir}/points")
+    return published(pickups.pickup_points(raw), f"{out_dir}/points")
 
 
 def pickup_rejects(spark, tables_dir, out_dir=None):
     """Pickups with missing or non-finite coordinates, written as a quarantine table."""
     out_dir = out_dir or scratch_path(spark, "pickup_rejects")
     raw = pickups.read_pickups(spark, _table(tables_dir, "pickups"))
-    return _published(pickups.pickup_rejects(raw), f"{out_dir}/rejects")
+    return published(pickups.pickup_rejects(raw), f"{out_dir}/rejects")
 
 
 def vector_points(spark, tables_dir, dims=WIDE_DIMS, out_dir=None):
@@ -103,7 +97,7 @@ def vector_points(spark, tables_dir, dims=WIDE_DIMS, out_dir=None):
     out_dir = out_dir or scratch_path(spark, "vector_points")
     raw = vectors.read_vectors(spark, _table(tables_dir, "vectors"))
     write_table(vectors.vector_rejects(raw, dims), f"{out_dir}/rejects")
-    return _published(vectors.vector_points(raw, dims), f"{out_dir}/points")
+    return published(vectors.vector_points(raw, dims), f"{out_dir}/points")
 
 
 def vector_rejects(spark, tables_dir, dims=WIDE_DIMS):
@@ -114,7 +108,7 @@ def _coord_job(spark, tables_dir, strict, name, out_dir):
     out_dir = out_dir or scratch_path(spark, name)
     lines = _coord_lines(spark, tables_dir)
     write_table(coord_files.coord_file_rejects(lines, strict), f"{out_dir}/rejected_files")
-    return _published(coord_files.coord_file_load(lines, strict), f"{out_dir}/points")
+    return published(coord_files.coord_file_load(lines, strict), f"{out_dir}/points")
 
 
 def coord_file_load(spark, tables_dir, out_dir=None):
@@ -129,7 +123,7 @@ def coord_file_load_strict(spark, tables_dir, out_dir=None):
 
 def coord_file_rejects(spark, tables_dir, out_dir=None):
     out_dir = out_dir or scratch_path(spark, "coord_file_rejects")
-    return _published(coord_files.coord_file_rejects(_coord_lines(spark, tables_dir)),
+    return published(coord_files.coord_file_rejects(_coord_lines(spark, tables_dir)),
                       f"{out_dir}/rejected_files")
 
 
@@ -244,6 +238,26 @@ def outlier_report_by_day(spark, tables_dir, radius=OUTLIER_RADIUS, max_neighbor
                                         radius, max_neighbors)
 
 
+def outlier_report_by_base(spark, tables_dir, radius=OUTLIER_RADIUS, max_neighbors=MAX_NEIGHBORS):
+    return oplans.outlier_report_by_base(pickup_point_table(spark, tables_dir, materialize=True),
+                                         radius, max_neighbors)
+
+
+def outliers_on_arrival(spark, tables_dir, radius=OUTLIER_RADIUS, max_neighbors=MAX_NEIGHBORS):
+    """Pickups that were outliers on the day they were loaded, and the day on
+    which later loads cleared them."""
+    points = pickups.loaded_points(pickups.read_pickups(spark, _table(tables_dir, "pickups")))
+    return arrivals.outliers_on_arrival(write_once(points, "loaded_points"), radius, max_neighbors) \
+        .select("id", "load_day", "x", "y", "ball_size", "cleared_on")
+
+
+def uploads_far_from_pickups(spark, tables_dir, radius=OUTLIER_RADIUS, max_neighbors=MAX_NEIGHBORS):
+    """Uploaded points with few known pickups around them: wrong or new places."""
+    uploads = write_once(coord_files.coord_file_load(_coord_lines(spark, tables_dir)), "uploads")
+    return arrivals.far_from_known(uploads, pickup_point_table(spark, tables_dir), radius, max_neighbors) \
+        .select("id", "file_name", "line_no", "x", "y", "n_near")
+
+
 def outlier_report_per_file(spark, tables_dir, radius=OUTLIER_RADIUS,
                             max_neighbors=MAX_NEIGHBORS):
     return oplans.outlier_report_per_file(_coord_lines(spark, tables_dir), radius, max_neighbors)
@@ -324,6 +338,20 @@ def kcenter_outlier_report(spark, tables_dir, max_neighbors=MAX_NEIGHBORS, k=CEN
                                          centers_out=f"{out_dir}/centers")
 
 
+def kcenter_outlier_points(spark, tables_dir, max_neighbors=MAX_NEIGHBORS, k=CENTERS_K,
+                           parts=CORESET_GROUPS):
+    return kplans.kcenter_outlier_points(pickup_point_table(spark, tables_dir, materialize=True),
+                                         max_neighbors, k, parts)
+
+
+def kcenter_without_outliers(spark, tables_dir, radius=OUTLIER_RADIUS, max_neighbors=MAX_NEIGHBORS,
+                             k=CENTERS_K, parts=CORESET_GROUPS, out_dir=None):
+    """Centers for the pickups that are no outliers; the outliers are written."""
+    out_dir = out_dir or scratch_path(spark, "kcenter_without_outliers")
+    return kplans.kcenter_without_outliers(pickup_point_table(spark, tables_dir, materialize=True),
+                                           radius, max_neighbors, k, parts, out_dir)
+
+
 def kcenter_radius_per_file(spark, tables_dir, k=CENTERS_K):
     return kplans.kcenter_radius_per_file(_coord_lines(spark, tables_dir), k)
 
@@ -378,6 +406,19 @@ def sticky_table_le(spark, tables_dir, phi=PHI, epsilon=EPSILON):
     return fq.sticky_table(item_table(spark, tables_dir), phi, epsilon, "le")
 
 
+def sticky_table_by_day(spark, tables_dir, phi=PHI, epsilon=EPSILON):
+    """The pruned count table of each UTC day, each day its own stream."""
+    batches = item_src.read_item_batches(spark, _table(tables_dir, "item_batches"))
+    return fq.sticky_table(write_once(item_src.items_by_day(batches), "items_by_day"), phi, epsilon,
+                           group=["day"])
+
+
+def frequent_item_spells(spark, tables_dir, phi=PHI):
+    """When items are frequent: their runs of consecutive frequent hours."""
+    batches = item_src.read_item_batches(spark, _table(tables_dir, "item_batches"))
+    return fq.frequent_spells(item_src.items_by_hour(batches), phi)
+
+
 def sticky_frequent_items(spark, tables_dir, phi=PHI, epsilon=EPSILON):
     items = item_table(spark, tables_dir)
     return fq.sticky_frequent_items(fq.sticky_table(items, phi, epsilon), items, epsilon)
@@ -454,8 +495,8 @@ def item_ingest_stream(spark, tables_dir, out_dir=None, max_files_per_trigger=No
     return ingest.ingested_items(spark, paths)
 
 
-def _ingested(spark, tables_dir, name, stop_after=None):
-    root = scratch_path(spark, name)
+def _ingested(spark, tables_dir, name, stop_after=None, out_dir=None):
+    root = out_dir or scratch_path(spark, name)
     # Only between micro-batches can the stream stop, so these take one file each.
     paths = ingest.run_item_ingest(spark, _item_log(tables_dir), f"{root}/ingest",
                                    max_files_per_trigger=None if stop_after is None else 1,
@@ -463,30 +504,27 @@ def _ingested(spark, tables_dir, name, stop_after=None):
     return root, paths
 
 
-def item_counts_stream(spark, tables_dir):
-    root, paths = _ingested(spark, tables_dir, "item_counts_stream")
-    counts = estimators.run_item_counts(spark, paths.items, f"{root}/counts")
-    return _published(counts, f"{root}/counts_table")
+# Called again with the same ``out_dir``, these jobs go on with what has arrived since.
 
+def item_counts_stream(spark, tables_dir, out_dir=None):
+    root, paths = _ingested(spark, tables_dir, "item_counts_stream", out_dir=out_dir)
+    return estimators.run_item_counts(spark, paths.items, f"{root}/counts")
 
-def reservoir_stream(spark, tables_dir, phi=PHI, seed=SEED):
-    root, paths = _ingested(spark, tables_dir, "reservoir_stream")
-    sample = estimators.run_reservoir(spark, paths.items, f"{root}/reservoir",
-                                      fq.sample_size(phi), seed)
-    return _published(sample, f"{root}/sample_table")
 
+def reservoir_stream(spark, tables_dir, phi=PHI, seed=SEED, out_dir=None):
+    root, paths = _ingested(spark, tables_dir, "reservoir_stream", out_dir=out_dir)
+    return estimators.run_reservoir(spark, paths.items, f"{root}/reservoir", fq.sample_size(phi), seed)
 
-def sticky_table_stream(spark, tables_dir, phi=PHI, epsilon=EPSILON):
-    root, paths = _ingested(spark, tables_dir, "sticky_table_stream")
-    table = estimators.run_sticky_table(spark, paths.items, f"{root}/sticky", phi, epsilon, "lt")
-    return _published(table, f"{root}/sticky_table")
 
+def sticky_table_stream(spark, tables_dir, phi=PHI, epsilon=EPSILON, out_dir=None):
+    root, paths = _ingested(spark, tables_dir, "sticky_table_stream", out_dir=out_dir)
+    return estimators.run_sticky_table(spark, paths.items, f"{root}/sticky", phi, epsilon, "lt")
 
-def sticky_sample_stream(spark, tables_dir, phi=PHI, epsilon=EPSILON, delta=DELTA, seed=SEED):
-    root, paths = _ingested(spark, tables_dir, "sticky_sample_stream")
-    sample = estimators.run_sticky_sample(spark, paths.items, f"{root}/sample", phi, epsilon,
-                                          delta, seed)
-    return _published(sample, f"{root}/sticky_sample")
+
+def sticky_sample_stream(spark, tables_dir, phi=PHI, epsilon=EPSILON, delta=DELTA, seed=SEED,
+                         out_dir=None):
+    root, paths = _ingested(spark, tables_dir, "sticky_sample_stream", out_dir=out_dir)
+    return estimators.run_sticky_sample(spark, paths.items, f"{root}/sample", phi, epsilon, delta, seed)
 
 
 def frequent_items_job(spark, tables_dir, n=None, phi=PHI, epsilon=EPSILON, seed=SEED,
@@ -494,30 +532,30 @@ def frequent_items_job(spark, tables_dir, n=None, phi=PHI, epsilon=EPSILON, seed
     """The frequent-items program: stream the whole log, or until n items
     are taken, then label the exact, reservoir and sticky estimates.
     Writes the labelled report and the summary sizes under ``out_dir``."""
-    root = out_dir or scratch_path(spark, "frequent_items_job")
-    paths = ingest.run_item_ingest(spark, _item_log(tables_dir), f"{root}/ingest",
-                                   stop_after=n)
+    root, paths = _ingested(spark, tables_dir, "frequent_items_job", n, out_dir)
     prefix = _first_items(ingest.ingested_items(spark, paths), n)
-    write_table(fplans.frequent_items_report(prefix, phi, epsilon, seed), f"{root}/report")
     write_table(fplans.estimator_sizes(prefix, phi, epsilon, seed), f"{root}/sizes")
-    return spark.read.parquet(f"{root}/report")
+    return published(fplans.frequent_items_report(prefix, phi, epsilon, seed), f"{root}/report")
 
 
 def sticky_stream_job(spark, tables_dir, n=None, phi=PHI, epsilon=EPSILON, out_dir=None):
     """The stand-alone sticky-sampling program: stream all items, or the first n, into
     a pruned count table (drop at or below (phi - eps) * t), report the items
     above eps * N marked by support, and write the table size beside them."""
-    root = out_dir or scratch_path(spark, "sticky_stream_job")
-    paths = ingest.run_item_ingest(spark, _item_log(tables_dir), f"{root}/ingest",
-                                   stop_after=n)
+    root, paths = _ingested(spark, tables_dir, "sticky_stream_job", n, out_dir)
     table = estimators.run_sticky_table(spark, paths.items, f"{root}/sticky", phi, epsilon, "le",
                                         max_seq=n)
-    write_table(table, f"{root}/table")
-    table = spark.read.parquet(f"{root}/table")
+    table = published(table, f"{root}/table")
     prefix = _first_items(ingest.ingested_items(spark, paths), n)
     big_n = fq.stream_length(prefix)
     est = table.where(F.col("cnt") > F.lit(float(epsilon)) * big_n.cast("double"))
     report = fq.flag_by_support(est, big_n, phi, epsilon).select("item", "cnt", "sign")
-    write_table(report, f"{root}/report")
     write_table(table.select(F.count(F.lit(1)).alias("table_size")), f"{root}/table_size")
-    return spark.read.parquet(f"{root}/report")
+    return published(report, f"{root}/report")
+
+
+def text_stream_job(spark, source, phi=PHI, epsilon=EPSILON, seed=SEED, out_dir=None):
+    """The frequent-items program over text files with one integer a line, found
+    anywhere below the folder ``source``."""
+    return fplans.text_stream_report(spark, source, phi, epsilon, seed,
+                                     out_dir or scratch_path(spark, "text_stream_job"))

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import math
 
-from pointstream.sources.oracle_sql import ITEMS_CTE, PICKUP_POINTS_CTE, dbl
+from pointstream.sources.oracle_sql import ITEMS_CTE, PICKUP_POINTS_CTE, coord_lines_cte, dbl
 
 RADIUS = 0.02
 PAIR_RADIUS = 0.001
@@ -375,3 +375,39 @@ FLAG_BY_SUPPORT_SQL = _recursive(FLAG_BY_SUPPORT_SQL)
 LABEL_ESTIMATES_SQL = _recursive(LABEL_ESTIMATES_SQL)
 ESTIMATOR_SIZES_SQL = _recursive(ESTIMATOR_SIZES_SQL)
 ESTIMATOR_ACCURACY_SQL = _recursive(ESTIMATOR_ACCURACY_SQL)
+
+UPLOADS_FAR_FROM_PICKUPS_SQL = f"""WITH {PICKUP_POINTS_CTE},
+{coord_lines_cte(False).replace('points AS', 'uploads AS')}
+SELECT u.id, u.file_name, u.line_no, u.x, u.y, count(p.id)::BIGINT AS n_near
+FROM uploads u LEFT JOIN points p
+  ON p.x BETWEEN u.x - {dbl(2 * RADIUS)} AND u.x + {dbl(2 * RADIUS)} AND {_dist('u', 'p')} <= {dbl(RADIUS)}
+GROUP BY ALL HAVING count(p.id) <= {M}"""
+
+OUTLIERS_ON_ARRIVAL_SQL = f"""WITH
+loaded AS (
+  SELECT DISTINCT pickup_id AS id, CAST(timezone('UTC', loaded_at) AS DATE) AS load_day, lat AS x, lon AS y
+  FROM pickups WHERE isfinite(lat) AND isfinite(lon)),
+near AS (
+  SELECT a.id, b.load_day, count(*) AS c FROM loaded a JOIN loaded b
+    ON b.x BETWEEN a.x - {dbl(2 * RADIUS)} AND a.x + {dbl(2 * RADIUS)}
+   AND b.y BETWEEN a.y - {dbl(2 * RADIUS)} AND a.y + {dbl(2 * RADIUS)}
+  WHERE {_dist('a', 'b')} <= {dbl(RADIUS)} GROUP BY ALL),
+balls AS (SELECT id, load_day, sum(c) OVER (PARTITION BY id ORDER BY load_day)::BIGINT AS ball_size FROM near),
+cleared AS (SELECT id, min(load_day) AS cleared_on FROM balls WHERE ball_size > {M} GROUP BY id)
+SELECT id, load_day, l.x, l.y, b.ball_size, c.cleared_on
+FROM loaded l JOIN balls b USING (id, load_day) LEFT JOIN cleared c USING (id)
+WHERE b.ball_size <= {M}"""
+
+FREQUENT_ITEM_SPELLS_SQL = f"""WITH {ITEMS_CTE},
+hourly AS (
+  SELECT epoch_us(b.batch_time) // 3600000000 AS hour, i.item, count(*) AS cnt
+  FROM items i JOIN (SELECT DISTINCT batch_id, batch_time FROM item_batches) b USING (batch_id)
+  GROUP BY ALL),
+frequent AS (
+  SELECT * FROM hourly
+  JOIN (SELECT hour, count(*) AS u FROM hourly GROUP BY hour) USING (hour)
+  WHERE cnt > {dbl(PHI)} * CAST(u AS DOUBLE)),
+runs AS (SELECT *, hour - row_number() OVER (PARTITION BY item ORDER BY hour) AS run FROM frequent)
+SELECT item, to_timestamp(min(hour) * 3600) AS started_at, count(*)::BIGINT AS n_hours,
+       sum(cnt)::BIGINT AS cnt
+FROM runs GROUP BY item, run"""

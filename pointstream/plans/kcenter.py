@@ -7,13 +7,15 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pointstream.operators.grid import approx_outliers
+from pointstream.operators.grid import approx_outlier_points, approx_outliers
 from pointstream.operators.kcenter import (
     collect_centers,
     farthest_first,
     kcenter_centers,
+    kcenter_cluster_sizes,
     kcenter_radius,
 )
+from pointstream.operators.pairs import exact_outliers
 from pointstream.sources.coord_files import coord_file_load, coord_file_rejects
 from pointstream.session import materialize
 from pointstream.sources.sinks import published, write_table
@@ -43,6 +45,34 @@ def kcenter_outlier_report(points: DataFrame, max_neighbors: int, k: int, parts:
                        F.lit(float(radius)).alias("radius"), "n_sure", "n_uncertain")
 
 
+def kcenter_outlier_points(points: DataFrame, max_neighbors: int, k: int, parts: int) -> DataFrame:
+    """id, x, y, i, j, status of the points that the grid marks sure or
+    uncertain at the two-round k-center radius; none if that radius is 0."""
+    radius = kcenter_radius(points, collect_centers(kcenter_centers(points, k, parts))).first()["radius"]
+    # With radius 0 there is no grid; any side does for a table without rows.
+    marked = approx_outlier_points(points if radius else points.limit(0), radius or 1.0, max_neighbors)
+    return marked.select("id", "x", "y", "i", "j", "status")
+
+
+def kcenter_without_outliers(points: DataFrame, radius: float, max_neighbors: int, k: int, parts: int,
+                             out_dir: str) -> DataFrame:
+    """rank, id, x, y, n_points, max_dist: two-round centers of the points that
+    are no outliers, and the points that belong to each.
+
+    Outliers are judged once among all points and written under ``out_dir``.
+    """
+    outliers = published(exact_outliers(points, radius, max_neighbors)
+                         .select("id", "x", "y", "ball_size"), f"{out_dir}/outliers")
+    kept = materialize(points.select("id", "x", "y").join(outliers, "id", "left_anti"), "kept")
+    centers = collect_centers(kcenter_centers(kept, k, parts))
+    sizes = kcenter_cluster_sizes(kept, centers)
+    # At most k centers.
+    places = kept.sparkSession.createDataFrame(
+        [(c["rank"], c["id"], c["x"], c["y"]) for c in centers], "rank INT, id BIGINT, x DOUBLE, y DOUBLE")
+    return (F.broadcast(places).join(sizes, F.col("rank") == F.col("center_rank"))
+            .select("rank", "id", "x", "y", "n_points", "max_dist"))
+
+
 def kcenter_radius_per_file(lines: DataFrame, k: int) -> DataFrame:
     """file_name, n_points, n_centers, radius: farthest-first per accepted
     file, from its lowest line_no."""

@@ -61,6 +61,13 @@ OUTLIER_REPORT_BY_DAY_SQL = _grouped_totals(
 gpoints AS (SELECT id, x, y, CAST(timezone('UTC', picked_at) AS DATE) AS day FROM points)""",
     "day")
 
+_BY_BASE = _grouped_totals(
+    f"""{PICKUP_POINTS_CTE},
+gpoints AS (SELECT id, x, y, coalesce('b' || base_code, '') AS base FROM points)""", "base")
+OUTLIER_REPORT_BY_BASE_SQL = f"""
+SELECT CASE WHEN base <> '' THEN substr(base, 2) END AS base_code, n_points, n_outliers, n_sure, n_uncertain
+FROM ({_BY_BASE})"""
+
 OUTLIER_REPORT_PER_FILE_SQL = _grouped_totals(
     f"""{coord_lines_cte(False)},
 gpoints AS (SELECT id, x, y, file_name FROM points)""", "file_name")
@@ -101,6 +108,19 @@ SELECT (SELECT count(*) FROM points)::BIGINT AS n_points, (SELECT radius FROM ra
 KCENTER_OUTLIER_REPORT_SQL = _kcenter_outliers(PICKUP_POINTS_CTE)
 KCENTER_OUTLIER_JOB_SQL = _kcenter_outliers(coord_lines_cte(True))
 
+# The centers' steps after the point set, which they read as ``points``.
+_CENTER_STEPS = _NEAREST.split(f"{PICKUP_POINTS_CTE}, ", 1)[1]
+_SIDE = "((SELECT max(dist) FROM nearest) / pow(CAST(2.0 AS DOUBLE), CAST(1.5 AS DOUBLE)))"
+KCENTER_OUTLIER_POINTS_SQL = f"""WITH {PICKUP_POINTS_CTE}, {_CENTER_STEPS}, {grid_ctes(_SIDE, M)}
+SELECT l.id, l.x, l.y, l.i, l.j, c.status
+FROM located l JOIN classified c USING (i, j) WHERE c.status <> 'inlier'"""
+
+KCENTER_WITHOUT_OUTLIERS_SQL = f"""WITH {PICKUP_POINTS_CTE.replace('points AS', 'everyone AS')},
+{balls_cte(RADIUS, 'everyone')},
+points AS (SELECT * FROM everyone JOIN balls USING (id) WHERE ball_size > {M}), {_CENTER_STEPS}
+SELECT CAST(c.rank AS INTEGER) AS rank, c.id, c.x, c.y, count(*)::BIGINT AS n_points, max(n.dist) AS max_dist
+FROM nearest n JOIN centers c ON c.rank = n.center_rank GROUP BY ALL"""
+
 _PREFIX = 5_000_000
 _PREFIX_CTE = f"""pitems AS (SELECT * FROM items WHERE seq <= {_PREFIX}),
 pcounts AS (SELECT item, count(*)::BIGINT AS cnt FROM pitems GROUP BY item),

@@ -43,6 +43,14 @@ def pickup_points(pickups: DataFrame) -> DataFrame:
     )
 
 
+def loaded_points(pickups: DataFrame) -> DataFrame:
+    """id, load_day, x = lat, y = lon for every valid pickup, load_day being
+    the UTC date on which it was loaded."""
+    return distinct_pickups(pickups.where(_valid(pickups))).select(
+        F.col("pickup_id").alias("id"), utc_day("loaded_at").alias("load_day"),
+        F.col("lat").alias("x"), F.col("lon").alias("y"))
+
+
 def pickup_rejects(pickups: DataFrame) -> DataFrame:
     """pickup_id, lat, lon, reason for pickups whose coordinates are unusable.
 

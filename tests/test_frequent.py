@@ -1,10 +1,13 @@
+import datetime as dt
 import hashlib
 import math
 import random
+from collections import Counter, defaultdict
 
 import pytest
 
 from pointstream.operators import frequent as fq
+from pointstream.sources.items import ITEM_BATCH_SCHEMA, items_by_day
 from tests.fixtures import small_items
 
 
@@ -129,3 +132,28 @@ def test_reservoir_by_batch_rate(spark):
             hits[r["seq"]] += 1
     first, last = sum(hits[1: n // 2 + 1]), sum(hits[n // 2 + 1:])
     assert abs(first - last) < 0.25 * (first + last)
+
+
+def test_sticky_table_of_each_day(spark):
+    """Days against a scan of their items in order; batches arrive out of order."""
+    rng = random.Random(6)
+    start = dt.datetime(2026, 12, 2, 20, tzinfo=dt.timezone.utc)
+    rows, streams = [], defaultdict(list)
+    order = rng.sample(range(30), 30)
+    for arrival, batch in enumerate(order):
+        time = start + dt.timedelta(minutes=20 * batch)
+        for pos in range(25):
+            item = rng.choice([1, 1, 2, rng.randrange(40)])
+            rows.append((batch, time, pos, str(item), start + dt.timedelta(days=1, seconds=arrival)))
+            streams[time.date()].append(item)
+    want = []
+    for day, items in streams.items():
+        table = Counter()
+        for t, item in enumerate(items, 1):
+            table[item] += 1
+            if t % 50 == 0:
+                table = Counter({i: c for i, c in table.items() if c >= (0.07 - 0.02) * t})
+        want += [(day, i, c) for i, c in table.items()]
+    items = items_by_day(spark.createDataFrame(rows, ITEM_BATCH_SCHEMA))
+    found = fq.sticky_table(items, 0.07, 0.02, group=["day"])
+    assert len(streams) == 2 and sorted(map(tuple, found.collect())) == sorted(want)

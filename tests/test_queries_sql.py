@@ -49,6 +49,13 @@ CASES = {
                                plan_sql.KCENTER_OUTLIER_REPORT_SQL),
     "kcenter_radius_per_file": (catalog.kcenter_radius_per_file,
                                 plan_sql.KCENTER_RADIUS_PER_FILE_SQL),
+    "uploads_far_from_pickups": (catalog.uploads_far_from_pickups, op_sql.UPLOADS_FAR_FROM_PICKUPS_SQL),
+    "outliers_on_arrival": (catalog.outliers_on_arrival, op_sql.OUTLIERS_ON_ARRIVAL_SQL),
+    "frequent_item_spells": (catalog.frequent_item_spells, op_sql.FREQUENT_ITEM_SPELLS_SQL),
+    "outlier_report_by_base": (catalog.outlier_report_by_base, plan_sql.OUTLIER_REPORT_BY_BASE_SQL),
+    "kcenter_outlier_points": (catalog.kcenter_outlier_points, plan_sql.KCENTER_OUTLIER_POINTS_SQL),
+    "kcenter_without_outliers": (catalog.kcenter_without_outliers,
+                                 plan_sql.KCENTER_WITHOUT_OUTLIERS_SQL),
     "frequent_items": (catalog.frequent_items, op_sql.FREQUENT_ITEMS_SQL),
     "reservoir_items": (catalog.reservoir_items, op_sql.RESERVOIR_ITEMS_SQL),
     "sticky_sample": (catalog.sticky_sample, op_sql.STICKY_SAMPLE_SQL),
@@ -116,7 +123,9 @@ def test_job_matches_sql(spark, tables, name):
 ODD_CASES = ["pickup_points", "pickup_rejects", "vector_points", "vector_rejects",
              "coord_file_load", "coord_file_rejects", "item_ingest", "item_line_rejects",
              "stream_length_by_batch", "exact_outliers", "classify_cells", "sticky_table",
-             "wide_radius_pairs", "wide_exact_outliers", "wide_top_outliers"]
+             "wide_radius_pairs", "wide_exact_outliers", "wide_top_outliers",
+             "uploads_far_from_pickups", "outliers_on_arrival", "frequent_item_spells",
+             "outlier_report_by_base"]
 
 
 @pytest.fixture(scope="module")
