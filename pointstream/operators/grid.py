@@ -106,12 +106,19 @@ def point_status(points: DataFrame, radius: float, max_neighbors: int,
 def smallest_cells(points: DataFrame, radius: float, k: int,
                    coords: Sequence[str] = ("x", "y")) -> DataFrame:
     """rank, i, j, size, n3, n7 of the k least populated non-empty cells,
-    ties by i then j.  A top-k: each partition keeps k rows."""
-    cells = cell_neighborhoods(cell_counts(points, radius, coords))
-    top = cells.orderBy("size", "i", "j").limit(k)
+    ties by i then j.  A top-k: each partition keeps k rows, and only the cells
+    around the k chosen ones are looked up."""
+    cells = cell_counts(points, radius, coords)
+    chosen = cells.orderBy("size", "i", "j").limit(k)
+    blocks = chosen.select(F.struct("i", "j", "size").alias("_c"), F.inline(_offsets())).select(
+        "_c", (F.col("_c.i") + F.col("di")).alias("i"), (F.col("_c.j") + F.col("dj")).alias("j"), "inner")
+    # 49 rows for each of the k cells.
+    counted = (cells.join(F.broadcast(blocks), ["i", "j"]).groupBy("_c")
+               .agg(F.sum(F.col("size") * F.col("inner")).cast("long").alias("n3"),
+                    F.sum("size").cast("long").alias("n7")).select("_c.*", "n3", "n7"))
     # At most k rows remain, so one window over them is bounded.
     w = Window.orderBy("size", "i", "j")
-    return top.select(F.row_number().over(w).alias("rank"), "i", "j", "size", "n3", "n7")
+    return counted.select(F.row_number().over(w).alias("rank"), "i", "j", "size", "n3", "n7")
 
 
 def point_count(points: DataFrame, group: Sequence[str] = ()) -> DataFrame:

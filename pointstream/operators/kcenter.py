@@ -10,8 +10,9 @@ point computes its distance to the nearest chosen center and a partial
 aggregate keeps the farthest point per group, so only one row per group
 reaches the driver and no group is ever gathered into one task.
 
-* With few groups the chosen centers are written into the pass as literals;
-  the points are persisted once and lineage never grows.
+* With few groups the chosen centers are written into the pass as literals.
+  After every few centers the distance so far is written beside each point, and
+  the next passes measure only the centers chosen since.
 * With many groups (one point set per file, say) the centers of a round are
   a table joined to the points on the group key, and the running distance is
   written after each round to cut lineage.
@@ -37,6 +38,8 @@ from pointstream.session import materialize
 # centers go into the pass as literals.
 MAX_LITERAL_GROUPS = 64
 MAX_LITERAL_TERMS = 64
+# The distance to the centers so far is written after this many terms.
+TERMS_A_WRITE = 32
 # A table of new centers up to this many rows is broadcast to the points.
 MAX_BROADCAST_CENTERS = 200_000
 
@@ -115,10 +118,11 @@ def _literal_traversal(state, starts, k, coords, order, group, payload) -> Trave
         rec.update({"rank": 1, **{n: c[n] for n in cols}, "gap": None})
         centers.append(rec)
         active[key] = rec
-    state = state.persist(StorageLevel.MEMORY_AND_DISK)
+    state = state.withColumn("_near", F.lit(None).cast("double")).persist(StorageLevel.MEMORY_AND_DISK)
+    measured = 0
 
     def nearest(cs) -> Column:
-        terms = []
+        terms = [F.col("_near")]
         for c in cs:
             d = euclidean([F.col(x) for x in coords], [F.lit(float(c[x])) for x in coords])
             if group:
@@ -128,15 +132,17 @@ def _literal_traversal(state, starts, k, coords, order, group, payload) -> Trave
                     cond = e if cond is None else cond & e
                 d = F.when(cond, d)
             terms.append(d)
-        if not terms:
-            return F.lit(None).cast("double")
         return terms[0] if len(terms) == 1 else F.least(*terms)
 
     try:
         for rank in range(2, k + 1):
             if not active:
                 break
-            scored = state.withColumn("_d", nearest(centers)).where(F.col("_d") > 0)
+            if len(centers) - measured > TERMS_A_WRITE:
+                nearer = materialize(state.withColumn("_near", nearest(centers[measured:])), "traversal")
+                state.unpersist()
+                state, measured = nearer, len(centers)
+            scored = state.withColumn("_d", nearest(centers[measured:])).where(F.col("_d") > 0)
             best = F.max(_argmax_struct(order, coords, payload)).alias("b")
             rows = (scored.groupBy(*group) if group else scored).agg(best).collect()
             nxt = {}
@@ -157,7 +163,7 @@ def _literal_traversal(state, starts, k, coords, order, group, payload) -> Trave
     ordered = sorted(centers, key=lambda c: (tuple(str(c[g]) for g in group), c["rank"]))
     centers_df = spark.createDataFrame([tuple(c[f.name] for f in schema.fields) for c in ordered],
                                        schema)
-    far = state.withColumn("_d", nearest(centers))
+    far = state.withColumn("_d", nearest(centers[measured:]))
     radius = (far.groupBy(*group) if group else far).agg(F.max("_d").alias("radius"))
     return Traversal(centers_df, radius)
 

@@ -161,14 +161,43 @@ def _candidate_balls(points: DataFrame, radius: float, max_neighbors: int,
 CELL_SHRINK = 1.0 - 1e-7
 
 
+# Each bucket has up to this many witnesses.
+WITNESSES = 64
+
+
+def _without_inliers(probes: DataFrame, pos: DataFrame, radius: float, max_neighbors: int,
+                     coords: Sequence[str], group: Sequence[str], dims: int) -> DataFrame:
+    """``probes`` without those that have more than M points within the radius
+    among the witnesses of their own bucket.
+
+    A bucket's witnesses are one position for each of ``WITNESSES`` hash values,
+    so a crowded bucket costs each of its points a fixed number of distances
+    instead of one for each other point.  They only prove that a point is an
+    inlier; whoever lacks the proof is still counted in full.
+    """
+    buckets = [*group, *[f"_b{k}" for k in range(dims)]]
+    spots = _bucketed(pos.select(*group, *coords, "_w"), coords, radius, dims)
+    slot = F.pmod(F.xxhash64(*coords), F.lit(WITNESSES)).alias("_slot")
+    witnesses = (spots.groupBy(*buckets, slot)
+                 .agg(F.min(F.struct(*[F.col(c).alias(f"w_{c}") for c in coords], "_w")).alias("_s"))
+                 .select(*buckets, "_s.*"))
+    dist = euclidean([F.col(c) for c in coords], [F.col(f"w_{c}") for c in coords])
+    inliers = (_bucketed(probes, coords, radius, dims).join(witnesses, buckets)
+               .where(dist <= F.lit(float(radius)))
+               .groupBy(*group, *coords).agg(F.sum("_w").alias("_n"))
+               .where(F.col("_n") > max_neighbors))
+    return probes.join(inliers, [*group, *coords], "left_anti")
+
+
 def _sparse_cell_balls(points: DataFrame, radius: float, max_neighbors: int,
                        coords: Sequence[str], group: Sequence[str]) -> DataFrame:
     """Ball sizes of the positions whose own cell holds at most M points.
 
     With cells of side D / sqrt(d) any two points of a cell are within D,
     so a point of a cell holding more than M points is an inlier.  The
-    remaining positions are probed against every neighbouring bucket of
-    side D on the leading coordinates.
+    remaining positions first look for M neighbours among a few witnesses, and
+    those that don't find them are probed against every neighbouring bucket
+    of side D on the leading coordinates.
     """
     d = len(coords)
     side = F.lit(float(radius) / math.sqrt(d) * CELL_SHRINK)
@@ -179,6 +208,7 @@ def _sparse_cell_balls(points: DataFrame, radius: float, max_neighbors: int,
               .where(F.col("_n") <= max_neighbors).drop("_n"))
     probes = pos.join(sparse, cell_keys, "left_semi").select(*group, *coords)
     dims = min(d, MAX_BUCKET_DIMS)
+    probes = _without_inliers(probes, pos, radius, max_neighbors, coords, group, dims)
     full = F.array(*[F.struct(*[F.lit((code // 3 ** k) % 3 - 1).alias(f"_d{k}")
                                 for k in range(dims)])
                      for code in range(3 ** dims)])

@@ -84,3 +84,13 @@ def test_radius_bound(spark):
     assert radius <= 4 * gaps[6] + 1e-12
     sizes = kcenter.kcenter_cluster_sizes(df, centers).collect()
     assert sum(r["n_points"] for r in sizes) == 300
+
+
+def test_distances_are_written_between_centers(spark, monkeypatch):
+    monkeypatch.setattr(kcenter, "TERMS_A_WRITE", 2)
+    rng = random.Random(12)
+    pts = [(i, round(rng.uniform(0, 10), 2), round(rng.uniform(0, 10), 2)) for i in range(150)]
+    t = kcenter.farthest_first(spark.createDataFrame(pts, "id long, x double, y double"), 9)
+    ids, gaps = brute_fft(pts, 10)
+    assert [(r["id"], r["gap"]) for r in t.centers.orderBy("rank").collect()] == list(zip(ids[:9], gaps))
+    assert t.radius.first()["radius"] == gaps[9]
