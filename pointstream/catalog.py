@@ -269,6 +269,13 @@ def outlier_job(spark, tables_dir, radius=OUTLIER_RADIUS, max_neighbors=MAX_NEIG
     return oplans.outlier_job(_coord_lines(spark, tables_dir), radius, max_neighbors, k, out_dir)
 
 
+def text_points_job(spark, paths, radius=OUTLIER_RADIUS, max_neighbors=MAX_NEIGHBORS, k=LISTING_K,
+                    out_dir=None):
+    """The outlier program over plain coordinate text files at ``paths``."""
+    return oplans.text_points_report(spark, paths, radius, max_neighbors, k,
+                                     out_dir or scratch_path(spark, "text_points_job"))
+
+
 def wide_radius_pairs(spark, tables_dir, radius=WIDE_PAIR_RADIUS):
     pts, names = _wide_points(spark, tables_dir)
     return pairs.radius_pairs(pts, radius, names)

@@ -56,6 +56,11 @@ CASES = {
     "kcenter_outlier_points": (catalog.kcenter_outlier_points, plan_sql.KCENTER_OUTLIER_POINTS_SQL),
     "kcenter_without_outliers": (catalog.kcenter_without_outliers,
                                  plan_sql.KCENTER_WITHOUT_OUTLIERS_SQL),
+    "outlier_report": (catalog.outlier_report, plan_sql.OUTLIER_REPORT_SQL),
+    "outlier_job": (catalog.outlier_job, plan_sql.OUTLIER_JOB_SQL),
+    "kcenter_outlier_job": (catalog.kcenter_outlier_job, plan_sql.KCENTER_OUTLIER_JOB_SQL),
+    "estimator_sizes": (catalog.estimator_sizes, op_sql.ESTIMATOR_SIZES_SQL),
+    "frequent_items_job": (catalog.frequent_items_job, plan_sql.FREQUENT_ITEMS_REPORT_SQL),
     "frequent_items": (catalog.frequent_items, op_sql.FREQUENT_ITEMS_SQL),
     "reservoir_items": (catalog.reservoir_items, op_sql.RESERVOIR_ITEMS_SQL),
     "sticky_sample": (catalog.sticky_sample, op_sql.STICKY_SAMPLE_SQL),
@@ -145,3 +150,25 @@ def test_job_matches_sql_on_dirty_tables(spark, odd_tables, name):
     got = job(spark, folder).toPandas()
     want = con.execute(sql).df()
     assert _norm(got) == _norm(want)
+
+
+def test_outlier_report_writes_its_listings(spark, tables, scratch):
+    folder, con = tables
+    catalog.outlier_report(spark, folder, out_dir=f"{scratch}/out")
+    for name, sql in (("top_outliers", op_sql.TOP_OUTLIERS_SQL), ("smallest_cells", op_sql.SMALLEST_CELLS_SQL)):
+        assert _norm(spark.read.parquet(f"{scratch}/out/{name}").toPandas()) == _norm(con.execute(sql).df())
+
+
+def test_outliers_in_text_files(spark, scratch):
+    """Points by file and line; a file with a bad line counts nowhere."""
+    files = {"a.csv": "\ufeff1,1\n1.005,1\r\n9,9\r1,1,P1\n", "b.csv": "1,1\n9,9\nx\n", "c.csv": "9, 9"}
+    for name, text in files.items():
+        with open(f"{scratch}/{name}", "w", newline="", encoding="utf-8") as f:
+            f.write(text)
+    found = catalog.text_points_job(spark, [f"{scratch}/{name}" for name in files], max_neighbors=2,
+                                    out_dir=f"{scratch}/out")
+    assert sorted((r.file_name.rsplit("/", 1)[1], *r[1:]) for r in found.collect()) == [
+        ("a.csv", 3, 9.0, 9.0, 2), ("c.csv", 1, 9.0, 9.0, 2)]
+    rejected = spark.read.parquet(f"{scratch}/out/rejected_files").collect()
+    assert [(r.first_bad_line, r.first_bad_text) for r in rejected] == [(3, "x")]
+    assert spark.read.parquet(f"{scratch}/out/totals").first().n_points == 5
