@@ -15,16 +15,24 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pointstream.session import materialize
+
 _TYPES = {"string": str, "boolean": bool, "object": dict, "array": list, "null": type(None),
           "integer": int, "number": (int, float)}
 
 
-def whole_numbers(value: object) -> object:
+#: Arguments nested deeper than this are an error of the call.
+MAX_DEPTH = 100
+
+
+def whole_numbers(value: object, depth: int = 0) -> object:
     """The value with numbers like 1.0 as integers, which they are in JSON."""
+    if depth > MAX_DEPTH:
+        raise RecursionError
     if isinstance(value, dict):
-        return {k: whole_numbers(v) for k, v in value.items()}
+        return {k: whole_numbers(v, depth + 1) for k, v in value.items()}
     if isinstance(value, list):
-        return [whole_numbers(v) for v in value]
+        return [whole_numbers(v, depth + 1) for v in value]
     whole = isinstance(value, float) and math.isfinite(value) and value == int(value)
     return int(value) if whole else value
 
@@ -69,16 +77,34 @@ def _references(value: object) -> set[str]:
     return {value[1:]} if isinstance(value, str) and value.startswith("$") else set()
 
 
+def _not_json(name: str) -> None:
+    raise ValueError(name)
+
+
+def read_arguments(text: str | None) -> tuple[object, list[str]]:
+    """The arguments of a call, or their text and what is wrong with it.
+
+    NaN and infinite numbers are no JSON.  Escaped halves of a character can't
+    be written as UTF-8, so they are an error as well.
+    """
+    try:
+        arguments = whole_numbers(json.loads(text or "{}", parse_constant=_not_json))
+        json.dumps(arguments, ensure_ascii=False, allow_nan=False).encode()
+    except RecursionError:
+        return text, ["arguments: nested too deeply"]
+    except UnicodeEncodeError:
+        return text, ["arguments: half a character"]
+    except ValueError:
+        return text, ["arguments: not JSON"]
+    return arguments, []
+
+
 def order_calls(calls: list[dict], tools: dict[str, dict]) -> list[dict]:
     """The calls of one message, each behind those that it refers to, otherwise as
     listed.  Calls that refer to each other in a circle come last."""
     waiting = []
     for call in calls:
-        errors = []
-        try:
-            arguments = whole_numbers(json.loads(call["arguments"] or "{}"))
-        except ValueError:
-            arguments, errors = call["arguments"], ["arguments: not JSON"]
+        arguments, errors = read_arguments(call["arguments"])
         if call["name"] not in tools:
             errors.append("unknown tool")
         elif not errors:
@@ -144,11 +170,13 @@ def format_tool_chats(messages: DataFrame, tools: dict[str, dict]) -> DataFrame:
     plain = messages.filter(~is_result).select(
         "conv_id", "turn", F.lit(0).alias("step"), F.lit(None).cast("string").alias("call_id"),
         F.array().cast("array<string>").alias("errors"), _message_json("role", "text").alias("line"))
-    calls = (messages.filter(~is_result & (F.size("calls") > 0))
+    # Written once, since the arguments would be checked again for each use below.
+    calls = materialize(
+        messages.filter(~is_result & (F.size("calls") > 0))
              .select("conv_id", "turn", F.posexplode(ordered("calls", tools)).alias("step", "call"))
              .select("conv_id", "turn", (F.col("step") + 1).alias("step"),
                      F.col("call.id").alias("call_id"), "call.name", "call.arguments", "call.errors",
-                     "call.uses"))
+                     "call.uses"), "calls")
     results = (messages.filter(is_result).groupBy("conv_id", "call_id")
                .agg(F.min(F.struct("turn", "text")).alias("result")))
 
@@ -162,7 +190,7 @@ def format_tool_chats(messages: DataFrame, tools: dict[str, dict]) -> DataFrame:
 
     none = F.array().cast("array<string>")
     linked = (calls.join(unmet, ["conv_id", "turn", "step"], "left")
-              .join(results, ["conv_id", "call_id"], "full")
+              .join(results.hint("shuffle_hash"), ["conv_id", "call_id"], "full")
               .select("conv_id", F.coalesce("turn", "result.turn").alias("turn"),
                       F.coalesce("step", F.lit(0)).alias("step"), "call_id",
                       F.concat(F.coalesce("errors", F.array(F.lit("result without a call"))),

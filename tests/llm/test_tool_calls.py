@@ -29,6 +29,20 @@ def test_order_and_errors():
         "6": ["arguments.a: not of type integer", "circular reference"], "7": ["circular reference"]}
 
 
+def test_arguments_that_no_json_line_can_hold(spark):
+    texts = {"[" * 100_000: "nested too deeply", '{"a":' * 150 + "1" + "}" * 150: "nested too deeply",
+             r'{"b": "\ud800"}': "half a character", '{"a": NaN}': "not JSON", '{"a": 1e999}': "not JSON",
+             "9" * 5000: "not JSON"}
+    found = order_calls([call(str(i), text) for i, text in enumerate(texts)], TOOLS)
+    assert [c["errors"] for c in found] == [[f"arguments: {e}"] for e in texts.values()]
+    assert [json.loads(c["arguments"]) for c in found] == list(texts)
+    rows = [(1, 0, "assistant", "", [(str(i), "add", text) for i, text in enumerate(texts)], None)]
+    chats = format_tool_chats(spark.createDataFrame(
+        rows, "conv_id long, turn long, role string, text string, "
+              "calls array<struct<id:string,name:string,arguments:string>>, call_id string"), TOOLS)
+    assert [json.loads(r.line)["arguments"] for r in chats.filter("step > 0").orderBy("step").collect()] == list(texts)
+
+
 def test_calls_meet_their_results(spark):
     schema = ("conv_id long, turn long, role string, text string, "
               "calls array<struct<id:string,name:string,arguments:string>>, call_id string, line int")
