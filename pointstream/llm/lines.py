@@ -14,7 +14,7 @@ Everything is built from DataFrame expressions.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pointstream.session import materialize
@@ -30,6 +30,11 @@ _WORDS = r"""transform(filter(split(line, '[\\x20\\x09-\\x0D]+'), w -> w != ''),
 _HALVES = """array_distinct(flatten(transform(array(n, n + 1), n -> array(
     xxhash64(n, 'start', slice(words, 1, (n - 1) div 2)),
     xxhash64(n, 'end', slice(words, -((n - 1) div 2), (n - 1) div 2))))))"""
+#: Lines of so many words or more have their variants made word by word, since
+#: copying a line once for each of its words takes time in the square of its length.
+LONG_LINE = 64
+# Both ways serve lines of LONG_LINE words and one more, so that lines on either
+# side of the limit still meet.
 _VARIANTS = """transform(sequence(1, n), i -> struct(
     i AS place, xxhash64(concat(slice(words, 1, i - 1), slice(words, i + 1, n))) AS variant))"""
 
@@ -50,6 +55,29 @@ def _lines(docs: DataFrame) -> DataFrame:
             .select("doc_id", F.posexplode(F.split("text", "\n")).alias("number", "line")))
 
 
+def _long_variants(found: DataFrame) -> DataFrame:
+    """``hash, first, n, place, variant, line_key`` for each word of long lines.
+
+    The key of a line sums a hash of each word with its place, so a variant's key
+    follows from two running sums: of the words before the gap, and of those
+    behind it, each one place further forward.
+    """
+    def mixed(place: str) -> Column:
+        # Below 2^38, so that the sums of 2^25 words fit a long.
+        return F.pmod(F.xxhash64("word", F.expr(place)), F.lit(1 << 38))
+
+    words = (found.filter(F.col("n") >= LONG_LINE)
+             .select("hash", "first", "n", F.posexplode("words").alias("place", "word"))
+             .select("hash", "first", "n", "place", mixed("place").alias("here"),
+                     mixed("place - 1").alias("forward")))
+    line = Window.partitionBy("hash")
+    until = line.orderBy("place").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    behind = F.sum("forward").over(line) - F.sum("forward").over(until)
+    before = F.sum("here").over(until) - F.col("here")
+    return words.select("hash", "first", "n", "place", F.xxhash64(before + behind).alias("variant"),
+                        F.xxhash64(F.sum("here").over(line)).alias("line_key"))
+
+
 def near_copies(lines: DataFrame, distinct: DataFrame) -> DataFrame:
     """``hash`` of the distinct lines that are within one edit of an earlier one."""
     halves = distinct.select("hash", F.explode("halves").alias("half"))
@@ -64,15 +92,18 @@ def near_copies(lines: DataFrame, distinct: DataFrame) -> DataFrame:
         .dropDuplicates(["hash"]).withColumn("n", F.size("words")), "candidates")
 
     variants = materialize(
-        found.select("hash", "first", "n", F.inline(F.expr(_VARIANTS))), "variants")
+        found.filter(F.col("n") <= LONG_LINE + 1)
+        .select("hash", "first", "n", F.inline(F.expr(_VARIANTS)), F.col("hash").alias("line_key"))
+        .unionByName(_long_variants(found)), "variants")
     # One word replaced: all lines with one variant are within one edit of each other.
     earliest = variants.groupBy("n", "place", "variant").agg(
         F.min(F.struct("first", "hash")).alias("least"), F.count(F.lit(1)).alias("lines"))
     replaced = (variants.join(earliest.filter("lines > 1"), ["n", "place", "variant"])
                 .select("hash", F.col("least.hash").alias("other")))
     # One word more or less: the variant is itself a line.
-    shorter = found.select(F.col("hash").alias("other"), F.col("first").alias("other_first"))
-    longer = variants.join(shorter, variants["variant"] == shorter["other"])
+    shorter = variants.filter(F.col("place") == 1).select(
+        F.col("line_key").alias("variant"), F.col("hash").alias("other"), F.col("first").alias("other_first"))
+    longer = variants.join(shorter, "variant")
     inserted = longer.select(
         F.when(F.col("other_first") < F.col("first"), F.col("hash")).otherwise(F.col("other")).alias("hash"),
         F.when(F.col("other_first") < F.col("first"), F.col("other")).otherwise(F.col("hash")).alias("other"))
@@ -100,9 +131,12 @@ def drop_repeated_lines(docs: DataFrame) -> DataFrame:
     worded = materialize(worded, "lines")
     distinct = materialize(
         worded.groupBy("hash").agg(F.min(F.struct("doc_id", "number")).alias("first"),
-                                   F.min("halves").alias("halves")), "distinct")
+                                   F.min("halves").alias("halves"),
+                                   F.count(F.lit(1)).alias("copies")), "distinct")
     near = near_copies(lines, distinct).withColumn("near", F.lit(True))
-    verdict = distinct.select("hash", "first").join(near, "hash", "left")
+    # Written before the join, so that Spark can split a very common line.
+    verdict = materialize(distinct.select("hash", "first", "copies").join(near, "hash", "left")
+                          .filter("near OR copies > 1").drop("copies"), "verdict")
     drops = (worded.select("doc_id", "number", "hash").join(verdict, "hash")
              .filter(F.col("near") | (F.struct("doc_id", "number") != F.col("first")))
              .groupBy(F.col("doc_id").alias("_id")).agg(F.collect_set("number").alias("_drop")))

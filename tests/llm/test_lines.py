@@ -60,3 +60,23 @@ def test_short_lines_go_if_equal(spark):
          (3, "版权所有不得转载\nAll rights reversed.")], "doc_id long, text string")
     got = {r.doc_id: (r.text, r.dropped_lines) for r in drop_repeated_lines(docs).collect()}
     assert got == {1: (docs.first().text, 0), 2: ("\nAll rights", 2), 3: ("All rights reversed.", 1)}
+
+
+def test_long_lines(spark):
+    """Lines around the length from which variants are made another way, and two
+    near copies of 200,000 words."""
+    rng = random.Random(9)
+    base = [f"w{rng.randrange(40)}" for _ in range(70)]
+    rows = []
+    for doc in range(60):
+        words = base[:rng.choice([62, 63, 64, 65, 66, 67])]
+        at = rng.randrange(len(words))
+        words[at:at + rng.randrange(2)] = rng.choice([[], ["new"], [f"n{rng.randrange(9)}"]])
+        rows.append((doc, " ".join(words)))
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert {r.doc_id: r.text for r in drop_repeated_lines(docs).collect()} == plain(rows)
+    book = [f"w{rng.randrange(5000)}" for _ in range(200_000)]
+    books = [(1, " ".join(book)), (2, " ".join(book[:90_000] + ["x"] + book[90_000:])),
+             (3, " ".join(book[:7] + ["x"] + book[8:190_000] + ["x"] + book[190_001:]))]
+    found = drop_repeated_lines(spark.createDataFrame(books, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.dropped_lines for r in found} == {1: 0, 2: 1, 3: 0}
