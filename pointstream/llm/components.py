@@ -15,15 +15,18 @@ from pyspark.sql import functions as F
 from pointstream.session import materialize
 
 
+# Spark splits a node with very many links in a join only if neither side is
+# aggregated in the same stage, so both sides are written first.
+
 def _large_star(edges: DataFrame) -> DataFrame:
     both = edges.union(edges.select("low", "high"))
     least = both.groupBy(F.col("high").alias("low")).agg(F.min("low").alias("_min"))
-    least = least.select("low", F.least("low", "_min").alias("_min"))
+    least = materialize(least.select("low", F.least("low", "_min").alias("_min")), "least")
     return edges.join(least, "low").select("high", F.col("_min").alias("low"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
-    least = edges.groupBy("high").agg(F.min("low").alias("_min"))
+    least = materialize(edges.groupBy("high").agg(F.min("low").alias("_min")), "least")
     moved = edges.join(least, "high").filter("low != _min").select(
         F.col("low").alias("high"), F.col("_min").alias("low"))
     return moved.union(least.select("high", F.col("_min").alias("low")))
@@ -43,7 +46,7 @@ def connected_components(links: DataFrame, a: str, b: str) -> DataFrame:
 
     before = state(edges)
     while before[0]:
-        edges = materialize(_small_star(_large_star(edges)).distinct(), "links")
+        edges = materialize(_small_star(materialize(_large_star(edges), "stars")).distinct(), "links")
         now = state(edges)
         if now == before:
             break
