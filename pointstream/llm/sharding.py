@@ -54,12 +54,9 @@ def assign_shards(docs: DataFrame, shards: Sequence[str] = SHARDS, key: str = "d
     table = docs.sparkSession.createDataFrame(
         pd.DataFrame({"_slot": range(slots), "shard": [shards[i] for i in owner]}),
         "_slot long, shard string")
-    columns = [c for c in docs.columns if c != "shard"]
-    placed = docs.select(*[F.col(f"`{c}`") for c in columns],
-                         F.pmod(F.xxhash64(key), F.lit(slots)).alias("_slot"))
-    return (placed.join(F.broadcast(table), "_slot")
-            .select(*[F.col(f"`{c}`") for c in columns], "shard")
-            .hint("rebalance", "shard"))
+    row = F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != "shard"])
+    placed = docs.select(row.alias("row"), F.pmod(F.xxhash64(key), F.lit(slots)).alias("_slot"))
+    return placed.join(F.broadcast(table), "_slot").select("row.*", "shard").hint("rebalance", "shard")
 
 
 def shard_documents(spark: SparkSession, tables: str) -> DataFrame:

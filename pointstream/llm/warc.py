@@ -1,9 +1,8 @@
 """Web archives (WARC) written and read in chunks.
 
 A payload is a run of rows, each with a record's number, a chunk's number, the
-bytes of the chunk, and the size and SHA-1 digest of the payload so far.  No
-step holds more than a few chunks of a payload, however long it is.  In an
-archive, a payload of several chunks becomes a segmented record: the first
+bytes of the chunk, and the size and SHA-1 digest of the payload so far.  Once a
+payload is cut up, no step holds more than a few chunks of it.  In an archive, a payload of several chunks becomes a segmented record: the first
 chunk, then one continuation for each further chunk.
 
 A payload that another record holds as well is written once.  The others become

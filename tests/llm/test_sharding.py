@@ -34,3 +34,5 @@ def test_rows_stay_whole(spark):
     assert all(shard_of.setdefault(r.doc_id, r.shard) == r.shard for r in found)
     assert {r.shard for r in found} == {"a", "b", "c"}
     assert assign_shards(docs.limit(0), ["a"]).count() == 0
+    named = docs.withColumnRenamed("text", "_slot")
+    assert assign_shards(named, ["a"]).drop("shard").exceptAll(named.drop("shard")).count() == 0
