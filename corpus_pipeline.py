@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pointstream.functions.positions import exclusive_prefix_sum
 from pointstream.llm import decontaminate, mixing, quality, sharding, simhash
 from pointstream.session import materialize
 
@@ -68,9 +69,23 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     return without_key(mixing.training_order(keyed, mix), docs.columns)
 
 
+def with_position(docs: DataFrame) -> DataFrame:
+    """Add ``position``, the place of each row in the written table ``docs``,
+    from 0.  It follows from the files, so no document moves."""
+    file, row = F.col("_metadata.file_name"), F.col("_metadata.row_index")
+    part = F.regexp_extract(file, r"^part-(\d+)", 1).cast("long")
+    rows = docs.drop("position").select("*", file.alias("_file"), row.alias("_row"))
+    sizes = docs.select(part.alias("part"), file.alias("_file")).groupBy("part", "_file").count()
+    # One row for each file.
+    before = exclusive_prefix_sum(sizes, ["part", "_file"], "count", "_before").select("_file", "_before")
+    return (rows.join(F.broadcast(before), "_file")
+            .withColumn("position", F.col("_before") + F.col("_row")).drop("_file", "_row", "_before"))
+
+
 def place_on_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add the shard that holds each document."""
-    return sharding.assign_shards(docs)
+    """Add the shard that holds each document and its ``position`` in training
+    order, by which each part of a shard is sorted."""
+    return sharding.assign_shards(with_position(docs)).sortWithinPartitions("shard", "position")
 
 
 STAGES = [
