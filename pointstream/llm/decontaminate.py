@@ -27,8 +27,11 @@ from pointstream.session import materialize
 
 #: Hashed words, dimensions of the latent space, words in a passage.
 TERMS, RANK, PASSAGE = 1 << 14, 64, 32
-#: Items of fewer words say too little to be recognised, and are passed over.
+#: Items of fewer words say too little to know a paraphrase of them.  They are
+#: found where all their words stand in a row.
 MIN_WORDS = 8
+#: Runs of fewer words than this occur by chance, so such items are passed over.
+MIN_EXACT_WORDS = 5
 #: Items shorter than this are compared with half passages.
 SHORT_ITEM = 24
 MIN_COSINE = 0.55
@@ -204,11 +207,23 @@ def read_items(rows: list) -> list[Item]:
     items = []
     for item_id, text in rows:
         sentences = [w for s in _SENTENCE.split(text or "") if len(w := hash_words([s])[0])]
-        if sum(map(len, sentences)) >= MIN_WORDS:
+        if sum(map(len, sentences)) >= MIN_EXACT_WORDS:
             items.append(Item(item_id, np.concatenate(sentences), sentences[-1]))
     return items
 
 
+def exact_runs(items: list[Item], words: np.ndarray) -> Iterator[tuple[Item, int]]:
+    """The items whose words stand in a row in ``words``, and where first."""
+    firsts = np.array([item.words[0] for item in items], np.uint32)
+    starts = np.flatnonzero(np.isin(words, firsts)) if items else []
+    for item in items if len(starts) else []:
+        at = starts[(words[starts] == item.words[0]) & (starts + len(item.words) <= len(words))]
+        for n, word in enumerate(item.words[1:], 1):
+            at = at[words[at + n] == word]
+        if len(at):
+            yield item, int(at[0])
+
+
 def query_parts(words: np.ndarray) -> list[np.ndarray]:
     """The item as a whole and, if it is longer than a passage, each passage of
     it: one passage of a document resembles a long item too little."""
@@ -304,7 +319,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     word near which it starts.
 
     Repeated documents are searched alike.  Null and empty texts and items
-    hold nothing.
+    hold nothing.  Items of five to seven words are found by exact copies only,
+    and shorter ones not at all.
     """
     spark = docs.sparkSession
     hashed = _hashed(docs)
@@ -333,11 +349,15 @@ def _search(hashed: DataFrame, items: list[Item], vectors: np.ndarray, schema: s
     names = [part.split()[0] for part in schema.split(", ")]
 
     def search(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        finder = _Search(items, vectors)
+        short = [item for item in items if len(item.words) < MIN_WORDS]
+        long = [item for item in items if len(item.words) >= MIN_WORDS]
+        finder = _Search(long, vectors) if long else None
         for batch in rows:
             docs = [words for _, words in _documents(iter([batch]))]
-            leaks = [(batch.column(0)[doc].as_py(), items[i].item_id, share, answer, word)
-                     for doc, i, share, answer, word in finder.leaks(docs)]
+            leaks = [(batch.column(0)[doc].as_py(), long[i].item_id, share, answer, word)
+                     for doc, i, share, answer, word in (finder.leaks(docs) if finder else [])]
+            leaks += [(batch.column(0)[doc].as_py(), item.item_id, 1.0, 1.0, word)
+                      for doc, words in enumerate(docs) for item, word in exact_runs(short, words)]
             if leaks:
                 yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*leaks, strict=True)],
                                                  names)

@@ -84,3 +84,14 @@ def test_rare_words_of_a_large_corpus_have_vectors(spark):
         spark.range(100, 40_000).selectExpr("id", "'the same few words'"))
     leaks = find_leaks(docs, spark.createDataFrame(items, "item_id long, text string"))
     assert {(r.doc_id, r.item_id) for r in leaks.collect()} == {(i, i) for i, _ in items}
+
+
+def test_short_items_are_found_by_exact_copies(spark):
+    docs = spark.createDataFrame(
+        [(1, "x one two three four five"), (2, "one two three, FOUR five six"), (3, "one two four three five"),
+         (4, "one two three four"), (5, "one one two three four five six seven"), (6, None)],
+        "doc_id long, text string")
+    items = spark.createDataFrame([(1, "One two. Three four five"), (2, "one two three four"),
+                                   (3, "two three four five six seven")], "item_id long, text string")
+    found = find_leaks(docs, items).collect()
+    assert sorted((r.doc_id, r.item_id, r.word) for r in found) == [(1, 1, 1), (2, 1, 0), (5, 1, 1), (5, 3, 2)]
