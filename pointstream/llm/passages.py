@@ -9,7 +9,9 @@ same smallest token pair up, and where enough hash functions agree on about the
 same alignment, the passages are compared token by token.
 
 Each window pairs with the earliest document that has its token, never all with
-all, so a passage shared by many documents costs each of them the same.
+all, so a passage shared by many documents costs each of them the same.  If that
+document holds only a piece of the passage, the window is lost for the link, and
+if this happens to all but one hash function, so is the passage.
 """
 
 from __future__ import annotations
@@ -84,15 +86,23 @@ def compact_windows(tokens: np.ndarray, which: int) -> tuple[np.ndarray, np.ndar
     return centres[inside], left[inside], right[inside]
 
 
+def _nearest_place(order: np.ndarray, ranked: np.ndarray, token: np.generic, place: int) -> int:
+    """Where ``token`` stands closest to ``place``.  ``order`` sorts the tokens
+    into ``ranked``."""
+    found = order[np.searchsorted(ranked, token):np.searchsorted(ranked, token, "right")]
+    return int(found[np.abs(found - place).argmin()])
+
+
 def matching_parts(a: np.ndarray, b: np.ndarray) -> Iterator[tuple[int, int, int, int, float]]:
     """First and last place in ``a`` and in ``b``, and similarity, of the parts of
-    ``a`` that ``b`` has too.
+    ``a`` that ``b`` has too at about the same place.
 
     A common token gains a point and another one loses four, so the run of
     tokens with the most points has at most a fifth of others.
     """
     known = np.isin(a, b)
     order = np.argsort(b, kind="stable")
+    ranked = b[order]
     parts = [(0, len(a))]
     while parts:
         start, end = parts.pop()
@@ -106,13 +116,14 @@ def matching_parts(a: np.ndarray, b: np.ndarray) -> Iterator[tuple[int, int, int
             continue
         first, last = start + first, start + last
         parts += [(start, first), (last, end)]
-        places = order[np.minimum(np.searchsorted(b[order], a[[first, last - 1]]), len(b) - 1)]
-        other = b[places.min():places.max() + 1]
+        # Both begin and end with common tokens.  A token may occur elsewhere too.
+        ends = sorted(_nearest_place(order, ranked, a[at], at) for at in (first, last - 1))
+        other = b[ends[0]:ends[1] + 1]
         mine = a[first:last]
         common = len(np.intersect1d(mine, other))
         similarity = common / len(np.union1d(mine, other))
         if similarity >= MIN_SIMILARITY:
-            yield first, last - 1, int(places.min()), int(places.max()), similarity
+            yield first, last - 1, *ends, similarity
 
 
 def _compare(pairs: DataFrame) -> DataFrame:
@@ -233,8 +244,9 @@ def shared_passages(docs: DataFrame) -> DataFrame:
     similarity``: passages of at least 50 words whose five-word runs agree by 0.8
     or more with a passage of an earlier document.
 
-    Words are numbered from 0 and the end is inclusive.  All documents that
-    share a passage are linked to the first of them, and perhaps to others.  Documents
+    Words are numbered from 0 and the end is inclusive.  Documents that share a
+    passage are linked to the first of them, and perhaps to others.  A link can be
+    missing where still earlier documents hold pieces of the passage.  Documents
     without an id, null texts and texts of fewer than 50 words have no passages;
     of rows with equal ids one is taken.
     """

@@ -5,7 +5,7 @@ import random
 import numpy as np
 
 from pointstream.llm import passages
-from pointstream.llm.passages import compact_windows, shared_passages, tokens_of
+from pointstream.llm.passages import compact_windows, matching_parts, shared_passages, tokens_of
 
 
 def test_windows_by_definition():
@@ -63,6 +63,14 @@ def test_repeats_are_found_and_others_left(spark):
     assert shared_passages(docs.limit(0)).count() == 0
 
 
+def test_parts_whose_ends_occur_elsewhere():
+    """The last token of a copy also stands before it, and the first one behind."""
+    copy = np.arange(100, 200)
+    other = np.concatenate([np.arange(3), [199], np.arange(10, 90), copy, np.arange(300, 380), [100]])
+    mine = np.concatenate([np.arange(400, 484), copy, np.arange(500, 540)])
+    assert list(matching_parts(mine, other)) == [(84, 183, 84, 183, 1.0)]
+
+
 def test_tokens_are_runs_of_five_words():
     assert len(tokens_of("a b c d")) == len(tokens_of(None)) == 0
     a, b = tokens_of("A b, c d e f"), tokens_of("x a B c d e")
