@@ -41,6 +41,8 @@ COPY_SHARE, PARAPHRASE_SHARE, ANSWER_SHARE = 0.8, 0.6, 0.8
 BLOCK_ITEMS = 2000
 #: Words, and bytes of text, that are worked on together.
 CHUNK_WORDS, CHUNK_BYTES = 1 << 15, 1 << 20
+#: The fit works on fewer words at once, so that its matrices stay in the cache.
+FIT_WORDS = 1 << 11
 
 _SENTENCE = re.compile(r"(?<=[.?!:])\s+|\n+")
 # Letters, digits, the underscore and all bytes of other alphabets make words.
@@ -152,17 +154,17 @@ def latent_space(hashed: DataFrame, weights: np.ndarray, seed: int = 0) -> np.nd
     padded = np.append(weights, np.float32(0))
 
     def project(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros((TERMS + 1, RANK))
+        total, number = np.zeros((TERMS + 1, RANK)), np.zeros(TERMS + 1, np.int64)
         for terms in _chunks(rows):
-            value = padded[terms]
-            norm = np.sqrt(np.square(value.reshape(-1, PASSAGE)).sum(axis=1)) + 1e-9
-            value = value / np.repeat(norm, PASSAGE)
-            passages = sum(random[terms[i::PASSAGE]] * value[i::PASSAGE, None] for i in range(PASSAGE))
-            # Numbers of 16 bits are sorted in linear time.
-            order = np.argsort(terms.astype(np.uint16), kind="stable")
-            first = np.flatnonzero(np.diff(terms[order], prepend=-1))
-            total[terms[order[first]]] += np.add.reduceat(
-                passages[order // PASSAGE] * value[order, None], first, axis=0)
+            value = padded[terms].reshape(-1, PASSAGE)
+            value = value / (np.sqrt(np.square(value).sum(axis=1, keepdims=True)) + 1e-9)
+            # A small matrix of passages by the terms that they hold.
+            held = np.flatnonzero(np.bincount(terms, minlength=TERMS + 1))
+            number[held] = np.arange(len(held))
+            row = np.repeat(np.arange(len(value)) * len(held), PASSAGE)
+            passages = np.bincount(row + number[terms], value.ravel(), len(value) * len(held)).astype(
+                np.float32).reshape(-1, len(held))
+            total[held] += passages.T @ (passages @ random[held])
         used = np.flatnonzero(total[:TERMS].any(axis=1))
         yield pa.RecordBatch.from_arrays(
             [pa.array(used), *(pa.array(total[used, j].astype(np.float32)) for j in range(RANK))],
@@ -190,11 +192,11 @@ def _chunks(rows: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
     held: list[np.ndarray] = []
     size = 0
     for _, words in _documents(rows):
-        for at in range(0, len(words), CHUNK_WORDS):
-            part = (words[at:at + CHUNK_WORDS] % TERMS).astype(np.int64)
+        for at in range(0, len(words), FIT_WORDS):
+            part = (words[at:at + FIT_WORDS] % TERMS).astype(np.int64)
             held += [part, np.full(-len(part) % PASSAGE, TERMS)]
             size += len(part)
-            if size >= CHUNK_WORDS:
+            if size >= FIT_WORDS:
                 yield np.concatenate(held)
                 held, size = [], 0
     if size:
