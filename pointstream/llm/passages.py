@@ -9,9 +9,11 @@ same smallest token pair up, and where enough hash functions agree on about the
 same alignment, the passages are compared token by token.
 
 Each window pairs with the earliest document that has its token, never all with
-all, so a passage shared by many documents costs each of them the same.  If that
-document holds only a piece of the passage, the window is lost for the link, and
-if this happens to all but one hash function, so is the passage.
+all, so a passage shared by many documents costs each of them the same.  That
+document may hold only a piece of the passage, such as a common phrase.  Tokens
+left without a passage are therefore open, and where windows of open tokens
+overlap, a second pass pairs whole stretches of the passage length, which no
+piece can have.
 """
 
 from __future__ import annotations
@@ -188,14 +190,18 @@ def _windows(docs: DataFrame) -> DataFrame:
     return docs.mapInArrow(find, "key long, which int, doc_id long, centre int, before int, after int")
 
 
-def _candidates(windows: DataFrame) -> DataFrame:
-    """``doc_id, start, end, other_id, other_start, other_end`` in tokens."""
+def _shared(windows: DataFrame) -> DataFrame:
+    """Windows whose key several documents have, and ``other_id``, the first of them."""
     # Spark splits a very common key in a join only if neither side is aggregated
-    # in the same stage, so both aggregates are written first.
+    # in the same stage, so aggregates are written first, here and below.
     keys = materialize(
         windows.groupBy("key").agg(F.min("doc_id").alias("other_id"), F.max("doc_id").alias("last_id"))
         .filter("other_id < last_id").drop("last_id"), "keys")
-    shared = materialize(windows.join(keys, "key"), "shared")
+    return windows.join(keys, "key")
+
+
+def _candidates(shared: DataFrame) -> DataFrame:
+    """``doc_id, start, end, other_id, other_start, other_end`` in tokens."""
     first = materialize(
         shared.filter("doc_id = other_id").groupBy("key")
         .agg(F.min(F.struct("centre", "before", "after")).alias("other")), "first")
@@ -215,6 +221,66 @@ def _candidates(windows: DataFrame) -> DataFrame:
             .filter(F.col("hashes") >= MIN_HASHES).drop("hashes", "band").distinct())
 
 
+def _open_windows(shared: DataFrame, passages: DataFrame) -> DataFrame:
+    """Windows whose key has no passage in some later document: ``doc_id``, and
+    ``first`` and ``last``, where the stretches around the centre begin."""
+    block = 64
+    covered = passages.select(
+        "doc_id", "start_word", "end_word",
+        F.explode(F.sequence(F.floor(F.col("start_word") / block), F.floor(F.col("end_word") / block)))
+        .alias("block"))
+    open_keys = materialize(
+        shared.filter("doc_id > other_id").withColumn("block", F.floor(F.col("centre") / block)).alias("w")
+        .join(covered.alias("c"), F.expr(
+            "w.doc_id = c.doc_id AND w.block = c.block AND w.centre BETWEEN c.start_word AND c.end_word"),
+            "left_anti")
+        .select("key").distinct(), "open_keys")
+    return shared.join(open_keys, "key").select(
+        "doc_id", (F.col("centre") - F.least("before", F.lit(_WIDTH - 1))).alias("first"),
+        (F.col("centre") + F.least("after", F.lit(_WIDTH - 1)) - _WIDTH + 1).alias("last"))
+
+
+def _stretches(docs: DataFrame, windows: DataFrame) -> DataFrame:
+    """``key, doc_id, at`` of all stretches of the passage length that lie in
+    windows of enough hash functions.  One key stands for all tokens of the
+    stretch, another for its two ends, which an edit between them leaves alone."""
+    def find(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in rows:
+            for doc_id, text, spans in zip(*batch.columns, strict=True):
+                tokens = tokens_of(text.as_py())
+                n = max(len(tokens) - _WIDTH + 1, 0)
+                edges = np.zeros(n + 1, np.int64)
+                np.add.at(edges, np.minimum(spans.values.field("first").to_numpy(), n), 1)
+                np.add.at(edges, np.minimum(spans.values.field("last").to_numpy() + 1, n), -1)
+                at = np.flatnonzero(np.cumsum(edges)[:n] >= MIN_HASHES)
+                sums = np.append(np.uint64(0), np.cumsum(tokens))
+                whole = sums[at + _WIDTH] - sums[at]
+                ends = tokens[at] * _MULTIPLIERS[0] + tokens[at + _WIDTH - 1] * _MULTIPLIERS[1]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.append(whole, ends).view(np.int64)),
+                     pa.array(np.full(2 * len(at), doc_id.as_py())),
+                     pa.array(np.append(at, at).astype(np.int32))], ["key", "doc_id", "at"])
+
+    spans = windows.groupBy("doc_id").agg(F.collect_list(F.struct("first", "last")).alias("spans"))
+    return (docs.join(spans, "doc_id").select("doc_id", "text", "spans")
+            .mapInArrow(find, "key long, doc_id long, at int"))
+
+
+def _stretch_candidates(stretches: DataFrame) -> DataFrame:
+    """As ``_candidates``, from stretches that an earlier document has too."""
+    first = materialize(
+        stretches.groupBy("key").agg(F.min(F.struct("doc_id", "at")).alias("other"),
+                                     F.max("doc_id").alias("last_id"))
+        .filter("other.doc_id < last_id").drop("last_id"), "first")
+    end = F.max("at") + _WIDTH - 1
+    return (stretches.join(first, "key").filter("doc_id > other.doc_id")
+            .groupBy("doc_id", F.col("other.doc_id").alias("other_id"),
+                     (F.col("other.at") - F.col("at")).alias("offset"))
+            .agg(F.min("at").alias("start"), end.alias("end"))
+            .withColumn("other_start", F.col("start") + F.col("offset"))
+            .withColumn("other_end", F.col("end") + F.col("offset")).drop("offset"))
+
+
 def _contents(docs: DataFrame, found: DataFrame) -> DataFrame:
     """``doc_id, start, tokens`` of the part of each document that takes in all its
     candidates, and ``earlier``, whether it is the earlier document of a pair.
@@ -239,25 +305,33 @@ def _contents(docs: DataFrame, found: DataFrame) -> DataFrame:
             .dropDuplicates(["doc_id"]))
 
 
+def _passages(docs: DataFrame, found: DataFrame) -> DataFrame:
+    """The candidates that are passages indeed."""
+    contents = materialize(_contents(docs, found), "contents")
+    earlier = (contents.filter("earlier").drop("earlier")
+               .toDF("other_id", "other_start", "other_tokens"))
+    pairs = found.groupBy("doc_id", "other_id").agg(
+        F.collect_list(F.struct("start", "end", "other_start", "other_end")).alias("spans"))
+    return _compare(pairs.join(earlier, "other_id").join(contents.drop("earlier"), "doc_id"))
+
+
 def shared_passages(docs: DataFrame) -> DataFrame:
     """``doc_id, start_word, end_word, other_id, other_start_word, other_end_word,
     similarity``: passages of at least 50 words whose five-word runs agree by 0.8
     or more with a passage of an earlier document.
 
     Words are numbered from 0 and the end is inclusive.  Documents that share a
-    passage are linked to the first of them, and perhaps to others.  A link can be
-    missing where still earlier documents hold pieces of the passage.  Documents
-    without an id, null texts and texts of fewer than 50 words have no passages;
-    of rows with equal ids one is taken.
+    passage are linked to the first of them, and perhaps to others, also where
+    still earlier documents hold pieces of the passage.  Documents without an id,
+    null texts and texts of fewer than 50 words have no passages; of rows with
+    equal ids one is taken.
     """
     docs = docs.select(F.col("doc_id").cast("long"), "text").filter("doc_id IS NOT NULL")
-    found = materialize(_candidates(materialize(_windows(docs), "windows")), "passages")
-    contents = materialize(_contents(docs, found), "contents")
-    earlier = (contents.filter("earlier").drop("earlier")
-               .toDF("other_id", "other_start", "other_tokens"))
-    pairs = found.groupBy("doc_id", "other_id").agg(
-        F.collect_list(F.struct("start", "end", "other_start", "other_end")).alias("spans"))
-    return _compare(pairs.join(earlier, "other_id").join(contents.drop("earlier"), "doc_id"))
+    shared = materialize(_shared(materialize(_windows(docs), "windows")), "shared")
+    passages = materialize(_passages(docs, materialize(_candidates(shared), "found")), "passages")
+    stretches = materialize(_stretches(docs, _open_windows(shared, passages)), "stretches")
+    more = materialize(_stretch_candidates(stretches), "found")
+    return passages.union(_passages(docs, more)).distinct()
 
 
 def repeated_passages(spark: SparkSession, tables: str) -> DataFrame:

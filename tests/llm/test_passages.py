@@ -63,6 +63,30 @@ def test_repeats_are_found_and_others_left(spark):
     assert shared_passages(docs.limit(0)).count() == 0
 
 
+def test_earlier_pieces_do_not_hide_a_passage(spark):
+    """Earlier documents hold all of each passage, but only in pieces."""
+    rng = random.Random(3)
+
+    def prose(n):
+        return [f"w{rng.randrange(50_000)}" for _ in range(n)]
+
+    rows = []
+    for k in range(120):
+        passage, piece = prose(60), (20, 30, 45)[k % 3]
+        rows += [(1000 * (at + 1) + k, " ".join(prose(70) + passage[at:at + piece] + prose(70)))
+                 for at in range(0, 60, 15)]
+        edited = list(passage)
+        if k % 4 == 0:
+            edited[30] = "another"
+        rows += [(100_000 + k, " ".join(prose(40) + passage + prose(90))),
+                 (200_000 + k, " ".join(prose(90) + edited + prose(10)))]
+    found = shared_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {(r.doc_id, r.other_id) for r in found} == {(200_000 + k, 100_000 + k) for k in range(120)}
+    for r in found:
+        assert 90 <= r.start_word <= r.end_word - 49 <= 100
+        assert (r.other_start_word, r.other_end_word) == (r.start_word - 50, r.end_word - 50)
+
+
 def test_parts_whose_ends_occur_elsewhere():
     """The last token of a copy also stands before it, and the first one behind."""
     copy = np.arange(100, 200)
