@@ -281,6 +281,22 @@ def _stretch_candidates(stretches: DataFrame) -> DataFrame:
             .withColumn("other_end", F.col("end") + F.col("offset")).drop("offset"))
 
 
+def _not_linked(found: DataFrame, passages: DataFrame) -> DataFrame:
+    """Candidates without those whose two parts lie in passages that link both
+    documents to the same earlier one, or to each other."""
+    inside = F.expr(f"start >= start_word AND end + {TOKEN_WORDS - 1} <= end_word")
+    through = found.join(
+        passages.select("doc_id", F.col("other_id").alias("through"), "start_word", "end_word"),
+        "doc_id").filter(inside).select(*found.columns, "through").distinct()
+    also = (through.join(
+        passages.select(F.col("doc_id").alias("other_id"), F.col("other_id").alias("through"),
+                        F.col("start_word").alias("from_word"), F.col("end_word").alias("to_word")),
+        ["other_id", "through"])
+        .filter(f"other_start >= from_word AND other_end + {TOKEN_WORDS - 1} <= to_word"))
+    linked = through.filter("through = other_id").select(found.columns).union(also.select(found.columns))
+    return found.join(linked.distinct(), found.columns, "left_anti")
+
+
 def _contents(docs: DataFrame, found: DataFrame) -> DataFrame:
     """``doc_id, start, tokens`` of the part of each document that takes in all its
     candidates, and ``earlier``, whether it is the earlier document of a pair.
@@ -321,8 +337,8 @@ def shared_passages(docs: DataFrame) -> DataFrame:
     or more with a passage of an earlier document.
 
     Words are numbered from 0 and the end is inclusive.  Documents that share a
-    passage are linked to the first of them, and perhaps to others, also where
-    still earlier documents hold pieces of the passage.  Documents without an id,
+    passage are linked to the first of them, or all to one with nearly the same
+    passage, and perhaps to others, also where earlier documents hold its pieces.  Documents without an id,
     null texts and texts of fewer than 50 words have no passages; of rows with
     equal ids one is taken.
     """
@@ -330,7 +346,8 @@ def shared_passages(docs: DataFrame) -> DataFrame:
     shared = materialize(_shared(materialize(_windows(docs), "windows")), "shared")
     passages = materialize(_passages(docs, materialize(_candidates(shared), "found")), "passages")
     stretches = materialize(_stretches(docs, _open_windows(shared, passages)), "stretches")
-    more = materialize(_stretch_candidates(stretches), "found")
+    found = materialize(_stretch_candidates(stretches), "found")
+    more = materialize(_not_linked(found, passages), "found")
     return passages.union(_passages(docs, more)).distinct()
 
 
