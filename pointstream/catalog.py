@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pointstream.operators import frequent as fq
-from pointstream.operators import arrivals, grid, kcenter, pairs
+from pointstream.operators import arrivals, exchanged, grid, kcenter, pairs
 from pointstream.plans import frequent as fplans
 from pointstream.plans import kcenter as kplans
 from pointstream.plans import outliers as oplans
@@ -23,6 +23,7 @@ from pointstream.session import materialize as write_once
 from pointstream.session import scratch_path
 from pointstream.sources import coord_files, items as item_src, pickups, vectors
 from pointstream.sources.sinks import published, write_table
+from pointstream.streaming import centers as center_stream
 from pointstream.streaming import estimators, ingest
 
 # Standard settings of the service.
@@ -258,6 +259,12 @@ def uploads_far_from_pickups(spark, tables_dir, radius=OUTLIER_RADIUS, max_neigh
         .select("id", "file_name", "line_no", "x", "y", "n_near")
 
 
+def swapped_pickups(spark, tables_dir, radius=OUTLIER_RADIUS, factor=10):
+    """Pickups whose latitude and longitude were probably exchanged."""
+    return exchanged.exchanged_points(pickup_point_table(spark, tables_dir, materialize=True), radius, factor) \
+        .select("id", "x", "y", "ball_size", "n_swapped")
+
+
 def outlier_report_per_file(spark, tables_dir, radius=OUTLIER_RADIUS,
                             max_neighbors=MAX_NEIGHBORS):
     return oplans.outlier_report_per_file(_coord_lines(spark, tables_dir), radius, max_neighbors)
@@ -359,6 +366,14 @@ def kcenter_without_outliers(spark, tables_dir, radius=OUTLIER_RADIUS, max_neigh
                                            radius, max_neighbors, k, parts, out_dir)
 
 
+def kcenter_stream_job(spark, tables_dir, k=CENTERS_K, out_dir=None, max_files_per_trigger=None):
+    """Centers kept while pickups load, and a reach that covers every pickup so far.
+    Called again with the same ``out_dir``, it goes on with what has loaded since."""
+    return center_stream.run_centers(spark, f"{tables_dir.rstrip('/')}/pickups*.parquet",
+                                     out_dir or scratch_path(spark, "kcenter_stream_job"), k,
+                                     max_files_per_trigger)
+
+
 def kcenter_radius_per_file(spark, tables_dir, k=CENTERS_K):
     return kplans.kcenter_radius_per_file(_coord_lines(spark, tables_dir), k)
 

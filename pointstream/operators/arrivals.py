@@ -16,7 +16,7 @@ from pointstream.functions.geometry import euclidean
 from pointstream.operators.grid import assign_cells
 
 
-def _around(df: DataFrame, reach: int, columns: Sequence[str]) -> DataFrame:
+def cells_around(df: DataFrame, reach: int, columns: Sequence[str]) -> DataFrame:
     """``columns`` once for each cell within ``reach`` cells of (i, j), with that
     cell as (i, j); ``_inner`` tells whether it touches or is the own one."""
     steps = F.array(*[F.struct(F.lit(a).alias("_di"), F.lit(b).alias("_dj"),
@@ -40,13 +40,13 @@ def far_from_known(points: DataFrame, known: DataFrame, radius: float, max_neigh
     asked = assign_cells(points.select(*coords).distinct(), radius, coords)
     cells = asked.select("i", "j").distinct().withColumns({"_ci": F.col("i"), "_cj": F.col("j")})
     # The 3x3 cells around a point lie within the radius.
-    crowded = (_around(cells, 1, ["_ci", "_cj"]).join(sizes, ["i", "j"])
+    crowded = (cells_around(cells, 1, ["_ci", "_cj"]).join(sizes, ["i", "j"])
                .groupBy("_ci", "_cj").agg(F.sum("_w").alias("_n")).where(F.col("_n") > max_neighbors)
                .select(F.col("_ci").alias("i"), F.col("_cj").alias("j")))
     open_ = asked.join(crowded, ["i", "j"], "left_anti")
     own = [F.col(c).alias(f"_p{k}") for k, c in enumerate(coords)]
     ours = [f"_p{k}" for k in range(len(coords))]
-    near = (_around(open_.select("i", "j", *own), 3, ours).join(spots, ["i", "j"])
+    near = (cells_around(open_.select("i", "j", *own), 3, ours).join(spots, ["i", "j"])
             .where(euclidean([F.col(c) for c in ours], [F.col(c) for c in coords]) <= float(radius))
             .groupBy(*ours).agg(F.sum("_w").alias("n_near"))
             .select(*[F.col(p).alias(c) for p, c in zip(ours, coords, strict=True)], "n_near"))
@@ -77,7 +77,7 @@ def outliers_on_arrival(points: DataFrame, radius: float, max_neighbors: int,
     daily = spots.groupBy("i", "j", "_day").agg(F.sum("_w").alias("_w"))
     # Days after a cell has filled up by itself can't matter to its neighbours.
     daily = first_full(daily).where(F.col("_before") <= max_neighbors).drop("_before")
-    block = (_around(daily, 1, ["_day", "_w"]).groupBy("i", "j", "_day").agg(F.sum("_w").alias("_w")))
+    block = (cells_around(daily, 1, ["_day", "_w"]).groupBy("i", "j", "_day").agg(F.sum("_w").alias("_w")))
     full = (first_full(block).where((F.col("_before") <= max_neighbors)
                                     & (F.col("_before") + F.col("_w") > max_neighbors))
             .select("i", "j", F.col("_day").alias("_full")))
@@ -87,7 +87,7 @@ def outliers_on_arrival(points: DataFrame, radius: float, max_neighbors: int,
     probes = (spots.join(full, ["i", "j"], "left")
               .where(F.col("_full").isNull() | (F.col("_day") < F.col("_full")))
               .select("i", "j", *own, "_full").distinct())
-    by_day = (_around(probes, 3, [*ours, "_full"]).join(spots, ["i", "j"])
+    by_day = (cells_around(probes, 3, [*ours, "_full"]).join(spots, ["i", "j"])
               .where((F.col("_full").isNull() | (F.col("_day") <= F.col("_full")))
                      & (euclidean([F.col(c) for c in ours], [F.col(c) for c in coords]) <= float(radius)))
               .groupBy(*ours, "_day").agg(F.sum("_w").alias("_w")))

@@ -383,6 +383,20 @@ FROM uploads u LEFT JOIN points p
   ON p.x BETWEEN u.x - {dbl(2 * RADIUS)} AND u.x + {dbl(2 * RADIUS)} AND {_dist('u', 'p')} <= {dbl(RADIUS)}
 GROUP BY ALL HAVING count(p.id) <= {M}"""
 
+
+def _count_near(x: str, y: str) -> str:
+    """Points near the place (x, y) of p."""
+    return (f"(SELECT count(*) FROM points q WHERE q.x BETWEEN {x} - {dbl(2 * RADIUS)} AND {x} + {dbl(2 * RADIUS)} "
+            f"AND sqrt((q.x - {x}) * (q.x - {x}) + (q.y - {y}) * (q.y - {y})) <= {dbl(RADIUS)})")
+
+
+SWAPPED_PICKUPS_SQL = f"""WITH {PICKUP_POINTS_CTE},
+counted AS (
+  SELECT id, x, y, {_count_near('p.x', 'p.y')}::BIGINT AS ball_size,
+         {_count_near('p.y', 'p.x')}::BIGINT AS n_swapped
+  FROM points p)
+SELECT * FROM counted WHERE n_swapped > 10 * ball_size"""
+
 OUTLIERS_ON_ARRIVAL_SQL = f"""WITH
 loaded AS (
   SELECT DISTINCT pickup_id AS id, CAST(timezone('UTC', loaded_at) AS DATE) AS load_day, lat AS x, lon AS y

@@ -50,6 +50,7 @@ CASES = {
     "kcenter_radius_per_file": (catalog.kcenter_radius_per_file,
                                 plan_sql.KCENTER_RADIUS_PER_FILE_SQL),
     "uploads_far_from_pickups": (catalog.uploads_far_from_pickups, op_sql.UPLOADS_FAR_FROM_PICKUPS_SQL),
+    "swapped_pickups": (catalog.swapped_pickups, op_sql.SWAPPED_PICKUPS_SQL),
     "outliers_on_arrival": (catalog.outliers_on_arrival, op_sql.OUTLIERS_ON_ARRIVAL_SQL),
     "frequent_item_spells": (catalog.frequent_item_spells, op_sql.FREQUENT_ITEM_SPELLS_SQL),
     "outlier_report_by_base": (catalog.outlier_report_by_base, plan_sql.OUTLIER_REPORT_BY_BASE_SQL),
@@ -130,7 +131,7 @@ ODD_CASES = ["pickup_points", "pickup_rejects", "vector_points", "vector_rejects
              "stream_length_by_batch", "exact_outliers", "classify_cells", "sticky_table",
              "wide_radius_pairs", "wide_exact_outliers", "wide_top_outliers",
              "uploads_far_from_pickups", "outliers_on_arrival", "frequent_item_spells",
-             "outlier_report_by_base"]
+             "outlier_report_by_base", "swapped_pickups"]
 
 
 @pytest.fixture(scope="module")
