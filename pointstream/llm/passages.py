@@ -19,6 +19,7 @@ piece can have.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pointstream.llm.decontaminate import hash_words
-from pointstream.session import materialize
+from pointstream.session import file_system, materialize, scratch_path
 
 TOKEN_WORDS, PASSAGE_WORDS, MIN_SIMILARITY = 5, 50, 0.8
 #: Hash functions, and how many of them must agree on a passage.
@@ -331,6 +332,20 @@ def _passages(docs: DataFrame, found: DataFrame) -> DataFrame:
     return _compare(pairs.join(earlier, "other_id").join(contents.drop("earlier"), "doc_id"))
 
 
+@contextmanager
+def _while_needed(table: DataFrame, name: str) -> Iterator[DataFrame]:
+    """``table`` written once, for tables about as large as the texts: this copy is
+    deleted when the steps that read it have written their own results."""
+    spark = table.sparkSession
+    path = scratch_path(spark, name)
+    table.write.parquet(path)
+    try:
+        yield spark.read.parquet(path)
+    finally:
+        store, folder = file_system(spark, path)
+        store.delete(folder, True)
+
+
 def shared_passages(docs: DataFrame) -> DataFrame:
     """``doc_id, start_word, end_word, other_id, other_start_word, other_end_word,
     similarity``: passages of at least 50 words whose five-word runs agree by 0.8
@@ -343,10 +358,13 @@ def shared_passages(docs: DataFrame) -> DataFrame:
     equal ids one is taken.
     """
     docs = docs.select(F.col("doc_id").cast("long"), "text").filter("doc_id IS NOT NULL")
-    shared = materialize(_shared(materialize(_windows(docs), "windows")), "shared")
-    passages = materialize(_passages(docs, materialize(_candidates(shared), "found")), "passages")
-    stretches = materialize(_stretches(docs, _open_windows(shared, passages)), "stretches")
-    found = materialize(_stretch_candidates(stretches), "found")
+    with ExitStack() as first_pass:
+        with _while_needed(_windows(docs), "windows") as windows:
+            shared = first_pass.enter_context(_while_needed(_shared(windows), "shared"))
+        passages = materialize(_passages(docs, materialize(_candidates(shared), "found")), "passages")
+        stretches = _while_needed(_stretches(docs, _open_windows(shared, passages)), "stretches")
+        stretches = first_pass.enter_context(stretches)
+        found = materialize(_stretch_candidates(stretches), "found")
     more = materialize(_not_linked(found, passages), "found")
     return passages.union(_passages(docs, more)).distinct()
 
