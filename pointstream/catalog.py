@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pointstream.operators import frequent as fq
-from pointstream.operators import arrivals, exchanged, grid, kcenter, pairs
+from pointstream.operators import areas, arrivals, exchanged, grid, kcenter, pairs
 from pointstream.plans import frequent as fplans
 from pointstream.plans import kcenter as kplans
 from pointstream.plans import outliers as oplans
@@ -259,6 +259,13 @@ def uploads_far_from_pickups(spark, tables_dir, radius=OUTLIER_RADIUS, max_neigh
         .select("id", "file_name", "line_no", "x", "y", "n_near")
 
 
+def busy_areas(spark, tables_dir, radius=PAIR_RADIUS, max_neighbors=MAX_NEIGHBORS, out_dir=None):
+    """Busy pickup areas of any shape; each dense pickup is written with its area."""
+    out_dir = out_dir or scratch_path(spark, "busy_areas")
+    points = pickup_point_table(spark, tables_dir, materialize=True)
+    return areas.area_summary(published(areas.area_members(points, radius, max_neighbors), f"{out_dir}/members"))
+
+
 def swapped_pickups(spark, tables_dir, radius=OUTLIER_RADIUS, factor=10):
     """Pickups whose latitude and longitude were probably exchanged."""
     return exchanged.exchanged_points(pickup_point_table(spark, tables_dir, materialize=True), radius, factor) \
