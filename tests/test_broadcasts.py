@@ -32,6 +32,7 @@ def points(spark, scratch):
     lambda p: pairs.radius_pairs(p, 0.1),
     lambda p: pairs.ball_sizes(p, 0.1),
     lambda p: pairs.exact_outliers(p, 0.1, 3, ["x", "y", "z"]),
+    lambda p: pairs.top_outliers(p, 0.1, 3, 5, ["x", "y", "z"]),
 ])
 def test_repeated_rows_are_not_broadcast(points, job):
     # What a join has thinned out may be broadcast: Spark doesn't take it for small.
