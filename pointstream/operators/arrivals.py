@@ -18,12 +18,13 @@ from pointstream.operators.grid import assign_cells
 
 def cells_around(df: DataFrame, reach: int, columns: Sequence[str]) -> DataFrame:
     """``columns`` once for each cell within ``reach`` cells of (i, j), with that
-    cell as (i, j); ``_inner`` tells whether it touches or is the own one."""
+    cell as (i, j); ``_inner`` tells whether it touches or is the own one.  Spark
+    judges it by the size of ``df``, so it is kept from being broadcast in joins."""
     steps = F.array(*[F.struct(F.lit(a).alias("_di"), F.lit(b).alias("_dj"),
                                F.lit(max(abs(a), abs(b)) <= 1).alias("_inner"))
                       for a in range(-reach, reach + 1) for b in range(-reach, reach + 1)])
     return df.select(*columns, F.col("i").alias("_i"), F.col("j").alias("_j"), F.inline(steps)).select(
-        *columns, (F.col("_i") + F.col("_di")).alias("i"), (F.col("_j") + F.col("_dj")).alias("j"), "_inner")
+        *columns, (F.col("_i") + F.col("_di")).alias("i"), (F.col("_j") + F.col("_dj")).alias("j"), "_inner").hint("merge")
 
 
 def far_from_known(points: DataFrame, known: DataFrame, radius: float, max_neighbors: int,

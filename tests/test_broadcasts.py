@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from pointstream.operators import pairs
+from pointstream.operators import arrivals, grid, pairs
 
 
 def broadcasts(df):
@@ -33,6 +33,9 @@ def points(spark, scratch):
     lambda p: pairs.ball_sizes(p, 0.1),
     lambda p: pairs.exact_outliers(p, 0.1, 3, ["x", "y", "z"]),
     lambda p: pairs.top_outliers(p, 0.1, 3, 5, ["x", "y", "z"]),
+    lambda p: pairs.exact_outliers(p, 0.1, 3),
+    lambda p: grid.approx_outliers(p, 0.1, 3),
+    lambda p: arrivals.far_from_known(p, p, 0.1, 3),
 ])
 def test_repeated_rows_are_not_broadcast(points, job):
     # What a join has thinned out may be broadcast: Spark doesn't take it for small.
