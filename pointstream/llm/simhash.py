@@ -91,7 +91,9 @@ def link_fingerprints(prints: DataFrame, max_distance: int = MAX_DISTANCE) -> Da
     near = (prints.select("print", F.expr(_SYNDROME).cast("int").alias("syndrome"))
             .select("print", F.explode(F.expr(_ANCHORS)).alias("anchor")))
     a, b = near.withColumnRenamed("print", "a"), near.withColumnRenamed("print", "b")
-    return (a.join(b, "anchor")
+    # There are up to 32 times as many anchors as fingerprints.  Spark judges them by
+    # the size of the fingerprints and would broadcast them.
+    return (a.join(b.hint("merge"), "anchor")
             .filter((F.col("a") < F.col("b"))
                     & (F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= max_distance))
             .select("a", "b").distinct())

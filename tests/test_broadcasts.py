@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from pointstream.llm.simhash import link_fingerprints
 from pointstream.operators import arrivals, grid, pairs
 
 
@@ -36,6 +37,7 @@ def points(spark, scratch):
     lambda p: pairs.exact_outliers(p, 0.1, 3),
     lambda p: grid.approx_outliers(p, 0.1, 3),
     lambda p: arrivals.far_from_known(p, p, 0.1, 3),
+    lambda p: link_fingerprints(p.select(F.col("id").alias("print"))),
 ])
 def test_repeated_rows_are_not_broadcast(points, job):
     # What a join has thinned out may be broadcast: Spark doesn't take it for small.
