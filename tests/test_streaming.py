@@ -185,3 +185,9 @@ def test_text_stream(spark, scratch):
     assert [tuple(r) for r in items] == [(t, v) for t, (_, _, v) in enumerate(sorted(want), 1)]
     rejects = text.text_rejects(spark, f"{scratch}/out").collect()
     assert sorted((r.file_name.rsplit("/", 1)[1], r.line_no, r.line) for r in rejects) == sorted(bad)
+
+
+def test_lines_are_dealt_to_tasks_by_their_number(spark, monkeypatch):
+    monkeypatch.setattr(item_src, "LINES_A_TASK", 50)
+    log = spark.createDataFrame(make_log(), item_src.ITEM_BATCH_SCHEMA)
+    assert item_src.first_deliveries(log).rdd.getNumPartitions() == log.count() // 50 > 8
