@@ -8,6 +8,7 @@ import random
 import pandas as pd
 import pytest
 
+from pointstream import catalog
 from pointstream.operators import frequent as fq
 from pointstream.sources import items as item_src
 from pointstream.streaming import estimators, ingest, text
@@ -191,3 +192,9 @@ def test_lines_are_dealt_to_tasks_by_their_number(spark, monkeypatch):
     monkeypatch.setattr(item_src, "LINES_A_TASK", 50)
     log = spark.createDataFrame(make_log(), item_src.ITEM_BATCH_SCHEMA)
     assert item_src.first_deliveries(log).rdd.getNumPartitions() == log.count() // 50 > 8
+
+
+def test_stream_that_can_stop_early_takes_small_files_together(spark, scratch):
+    write_split(make_log(), f"{scratch}/log", 9)
+    catalog.sticky_stream_job(spark, f"{scratch}/log", n=1000, out_dir=f"{scratch}/out")
+    assert [d for d in os.listdir(f"{scratch}/out/ingest/items") if d.startswith("epoch")] == ["epoch-000000000000"]
