@@ -40,6 +40,6 @@ def points(spark, scratch):
     lambda p: link_fingerprints(p.select(F.col("id").alias("print"))),
 ])
 def test_repeated_rows_are_not_broadcast(points, job):
-    # What a join has thinned out may be broadcast: Spark doesn't take it for small.
+    # What a join has thinned out since may be broadcast: Spark doesn't take it for small.
     assert not [nodes for nodes in map(" ".join, broadcasts(job(points)))
-                if "Generate" in nodes and "Join" not in nodes]
+                if "Generate" in nodes.partition("Join")[0]]
