@@ -44,3 +44,11 @@ def test_grid_ignores_layout(spark, parts):
     pts = small_points(spark).repartition(parts)
     row = grid.approx_outliers(pts, 1.0, 3).first()
     assert (row["n_sure"], row["n_uncertain"]) == (7, 4)
+
+
+@pytest.mark.parametrize("search", [grid.approx_outlier_points, grid.point_status])
+def test_points_of_a_crowded_cell_are_not_sorted(spark, scratch, search):
+    small_points(spark).write.parquet(f"{scratch}/points")
+    plan = search(spark.read.parquet(f"{scratch}/points"), 1.0, 3)._jdf.queryExecution().executedPlan().toString()
+    last_join = next(line for line in plan.splitlines() if "Join" in line)
+    assert "ShuffledHashJoin" in last_join
