@@ -1,5 +1,8 @@
 import random
 
+from pyspark.sql import functions as F
+
+from pointstream.functions import positions
 from pointstream.functions.positions import exclusive_prefix_sum, number_rows
 
 
@@ -25,3 +28,10 @@ def test_prefix_sum(spark):
     for k, v in rows:
         assert got[k] == acc
         acc += v
+
+
+def test_tasks_that_number_rows_stay_small(spark, monkeypatch):
+    monkeypatch.setattr(positions, "ROWS_A_TASK", 100)
+    numbered = number_rows(spark.range(4000), ["id"], "rn", block_size=10)
+    sizes = [r["count"] for r in numbered.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 4000 and max(sizes) < 400
