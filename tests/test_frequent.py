@@ -5,6 +5,7 @@ import random
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from pointstream.operators import frequent as fq
 from pointstream.sources.items import ITEM_BATCH_SCHEMA, items_by_day
@@ -157,3 +158,11 @@ def test_sticky_table_of_each_day(spark):
     items = items_by_day(spark.createDataFrame(rows, ITEM_BATCH_SCHEMA))
     found = fq.sticky_table(items, 0.07, 0.02, group=["day"])
     assert len(streams) == 2 and sorted(map(tuple, found.collect())) == sorted(want)
+
+
+def test_tasks_that_count_by_bucket_stay_small(spark, monkeypatch):
+    monkeypatch.setattr(fq, "ITEMS_A_TASK", 100)
+    items = spark.range(1, 4001).select(F.col("id").alias("seq"), (F.col("id") % 500).alias("item"))
+    counts = fq.bucket_counts(items, 0.02)
+    sizes = [r["count"] for r in counts.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 4000 and max(sizes) < 400
