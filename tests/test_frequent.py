@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from pointstream.operators import frequent as fq
+from pointstream.sources import items as item_src
 from pointstream.sources.items import ITEM_BATCH_SCHEMA, items_by_day
 from tests.fixtures import small_items
 
@@ -166,3 +167,12 @@ def test_tasks_that_count_by_bucket_stay_small(spark, monkeypatch):
     counts = fq.bucket_counts(items, 0.02)
     sizes = [r["count"] for r in counts.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(sizes) == 4000 and max(sizes) < 400
+
+
+def test_tasks_that_count_by_hour_stay_small(spark, monkeypatch):
+    monkeypatch.setattr(item_src, "LINES_A_TASK", 100)
+    at = dt.datetime(2026, 12, 2, 12, 30)
+    log = spark.createDataFrame([(1, at, n, str(n), at) for n in range(4000)], ITEM_BATCH_SCHEMA)
+    counts = item_src.items_by_hour(log).groupBy("hour", "item").count().drop("count")
+    sizes = [r["count"] for r in counts.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 4000 and max(sizes) < 400
