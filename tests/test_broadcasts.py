@@ -43,3 +43,8 @@ def test_repeated_rows_are_not_broadcast(points, job):
     # What a join has thinned out since may be broadcast: Spark doesn't take it for small.
     assert not [nodes for nodes in map(" ".join, broadcasts(job(points)))
                 if "Generate" in nodes.partition("Join")[0]]
+
+
+def test_wide_outliers_broadcast_nothing(points):
+    """All tables of this job grow with the points."""
+    assert not broadcasts(pairs.top_outliers(points, 0.1, 3, 5, ["x", "y", "z"]))
