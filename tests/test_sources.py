@@ -113,3 +113,9 @@ def test_points_from_table_and_distance(spark):
     at_origin = pts.select("*", *[F.lit(0.0).alias(f"o{c}") for c in ("c0", "c1", "c2")])
     d = point_distance(at_origin, ["c0", "c1", "c2"], ["oc0", "oc1", "oc2"])
     assert sorted(r["dist"] for r in d.collect()) == [0.0, 5.0, 5.0]
+
+
+def test_lines_are_not_sorted_to_find_first_deliveries(spark):
+    log = spark.createDataFrame([], items.ITEM_BATCH_SCHEMA)
+    plan = items.first_deliveries(log.repartition(2))._jdf.queryExecution().executedPlan().toString()
+    assert "ShuffledHashJoin" in plan and "Sort" not in plan
