@@ -176,3 +176,12 @@ def test_tasks_that_count_by_hour_stay_small(spark, monkeypatch):
     counts = item_src.items_by_hour(log).groupBy("hour", "item").count().drop("count")
     sizes = [r["count"] for r in counts.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(sizes) == 4000 and max(sizes) < 400
+
+
+def test_only_items_that_can_stay_are_counted_by_bucket(spark, monkeypatch):
+    counted, count = [], fq.bucket_counts
+    monkeypatch.setattr(fq, "bucket_counts", lambda items, *rest: counted.append(items.count()) or count(items, *rest))
+    items = spark.range(1, 4001).select(
+        F.col("id").alias("seq"), F.when(F.col("id") % 5 == 0, 0).otherwise(F.col("id")).alias("item"))
+    assert [tuple(r) for r in fq.sticky_table(items, 0.07, 0.02).collect()] == [(0, 800)]
+    assert counted == [800]
