@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from pointstream.operators import frequent as fq
+from pointstream.plans import frequent as plans
 from pointstream.sources import items as item_src
 from pointstream.sources.items import ITEM_BATCH_SCHEMA, items_by_day
 from tests.fixtures import small_items
@@ -185,3 +186,11 @@ def test_only_items_that_can_stay_are_counted_by_bucket(spark, monkeypatch):
         F.col("id").alias("seq"), F.when(F.col("id") % 5 == 0, 0).otherwise(F.col("id")).alias("item"))
     assert [tuple(r) for r in fq.sticky_table(items, 0.07, 0.02).collect()] == [(0, 800)]
     assert counted == [800]
+
+
+def test_report_and_sizes_share_their_estimates(spark, scratch, monkeypatch):
+    made, make = [], plans.sticky_table
+    monkeypatch.setattr(plans, "sticky_table", lambda *given: made.append(1) or make(*given))
+    spark.createDataFrame([(str(n % 3),) for n in range(60)], "line string").write.text(f"{scratch}/lines")
+    assert plans.text_stream_report(spark, f"{scratch}/lines", 0.07, 0.02, 42, f"{scratch}/out").count() > 3
+    assert len(made) == 1
