@@ -4,8 +4,10 @@ import math
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
-from pointstream.operators.areas import area_members, area_summary
+from pointstream.operators import areas as areas_module
+from pointstream.operators.areas import area_members, area_summary, connected
 
 
 def areas_by_search(points, limit):
@@ -40,3 +42,26 @@ def test_areas(spark, seed, limit):
 def test_no_dense_points(spark):
     frame = spark.createDataFrame([(1, 0.0, 0.0)], "id long, x double, y double")
     assert area_summary(area_members(frame, 1.0, 1)).count() == 0
+
+
+def test_long_chains_take_few_rounds(spark, monkeypatch):
+    """The smallest node stands at one end, and all others fall towards the other end."""
+    writes, write = [], areas_module.materialize
+    monkeypatch.setattr(areas_module, "materialize", lambda df, name: writes.append(name) or write(df, name))
+    chain = [0, *range(40, 0, -1)]
+    links = spark.createDataFrame(list(zip(chain, chain[1:])), "a long, b long")
+    found = connected(spark.range(42).select(F.col("id").alias("node")), links).collect()
+    assert len(found) == 42
+    assert len({r["label"] for r in found if r["node"] <= 40}) == 1
+    assert len({r["label"] for r in found}) == 2
+    assert len(writes) < 50
+
+
+def test_crowds_are_not_paired(spark, monkeypatch):
+    """Of a cell with many points, only two look for pairs."""
+    paired, pairs = [], areas_module.radius_pairs
+    monkeypatch.setattr(areas_module, "radius_pairs",
+                        lambda points, *rest: paired.append(points.count()) or pairs(points, *rest))
+    crowd = spark.range(300).select("id", (F.col("id") / 1000).alias("x"), (F.col("id") % 7 / 10).alias("y"))
+    assert [tuple(r) for r in area_summary(area_members(crowd, 1.0, 10)).collect()] == [(0, 300, 0.0, 0.299, 0.0, 0.6)]
+    assert paired == [2]
