@@ -121,6 +121,19 @@ def test_reservoir_by_batch(spark):
     assert sorted(r["seq"] for r in short) == [1, 2, 3, 4]
 
 
+def test_items_are_not_sorted_to_find_their_batch(spark):
+    """Also when there are too many batches to broadcast."""
+    items = spark.range(1, 100).select(F.col("id").alias("seq"), F.col("id").alias("item"), F.col("id").alias("batch_id"))
+    lengths = spark.range(1, 100).select(F.col("id").alias("batch_id"), F.col("id").alias("stream_length"))
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = fq.reservoir_by_batch(items, lengths, 10, 42)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert "ShuffledHashJoin" in plan and "SortMergeJoin" not in plan
+
+
 def test_reservoir_by_batch_rate(spark):
     # With one position per batch the scheme is classic reservoir sampling:
     # every position is kept with probability m / n.
